@@ -10,9 +10,11 @@ vectorised Python function, because Spark has no Unicode normaliser built in.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,10 @@ def python_name_key(name):
     return " ".join(name.split()).lower()
 
 
+# Ship this module's Python code with the tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(python_name_key)
