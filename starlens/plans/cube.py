@@ -173,7 +173,7 @@ def weighted_year_share(fact: DataFrame, bridge: DataFrame, credit: str = "all")
     all_rows = totals.select(F.lit(None).cast("bigint").alias("artist_id"), "year", F.col("_tot").alias("_w"), "_tot")
     both = artists_rows.select("artist_id", "year", "_w", "_tot").unionByName(all_rows)
     return both.select("artist_id", "year", F.col("_w").cast("double").alias("weighted_streams"),
-                       F.try_divide(F.col("_w"), F.col("_tot")).cast("double").alias("share"))
+                       F.try_divide(F.col("_w").cast("double"), F.col("_tot").cast("double")).alias("share"))
 
 
 def mood_yoy(fact: DataFrame, years: DataFrame, include_undated: bool = False) -> DataFrame:
