@@ -98,13 +98,14 @@ def dedupe_and_number_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- star ------------------------------------------------------------------------------------------
 def _write_star(spark: SparkSession, s: StarBuilder, name: str) -> dict[str, DataFrame]:
-    tables = s.tables()
-    star.assert_no_violations(tables)
+    """Write the eight tables into a fresh run folder, then check keys on the written copies
+    (cheap scans), failing the job on any duplicate or NULL key or orphan reference."""
     root = work_dir(spark, name)
     written = {}
-    for t, df in tables.items():
+    for t, df in s.tables().items():
         df.write.mode("overwrite").parquet(os.path.join(root, t))
         written[t] = spark.read.parquet(os.path.join(root, t))
+    star.assert_no_violations(written)
     return written
 
 
@@ -592,7 +593,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clusters(spark, data_dir):
     scaled = _scaled(spark, data_dir).cache()
-    pred, _ = cluster.cluster_moods(scaled, "rec_no", 6)
+    pred, _ = cluster.cluster_moods(scaled, "rec_no", 6, seeds=range(42, 46))
     return scaled, pred
 
 

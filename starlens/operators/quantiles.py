@@ -29,7 +29,7 @@ def _bucket_of(value: Column, splits: Column, steps: int) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = 1000) -> DataFrame:
+                    buckets: int = 256) -> DataFrame:
     """Per ``keys`` group: ``n`` and ``q<i>`` for each probability, with the interpolation
     ``v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)])``, ``h = (n - 1) p``.
 
@@ -39,7 +39,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     qs = [i / buckets for i in range(1, buckets)]
     sketch = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                  F.array_sort(F.array_distinct(F.percentile_approx("_v", qs, 10 * buckets)))
+                                  F.array_sort(F.array_distinct(F.percentile_approx("_v", qs, 4 * buckets)))
                                   .alias("_splits"))
     steps = max(1, buckets.bit_length() + 1)
     b = v.join(sketch, keys).withColumn("_b", _bucket_of(F.col("_v"), F.col("_splits"), steps))

@@ -317,26 +317,24 @@ FOREIGN_KEYS = [
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per key violation: duplicate or NULL primary keys, orphan foreign keys.
 
-    Columns: table_name, check, column, value, n.  NULL foreign keys are not orphans.
+    Columns: table_name, check, column, value, n.  Each table's keys are checked by one
+    aggregation (duplicates and NULL keys together); each reference by one anti-join.  NULL
+    foreign keys are not orphans.
     """
     parts = []
     for name, keys in PRIMARY_KEYS.items():
         if name not in tables:
             continue
-        t = tables[name]
-        key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in keys])
-        col_name = ",".join(keys)
-        dup = (t.filter(F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull())
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-               .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check"),
-                       F.lit(col_name).alias("column"), key_text.alias("value"), "n"))
         any_null = None
         for k in keys:
             any_null = F.col(k).isNull() if any_null is None else (any_null | F.col(k).isNull())
-        nulls = (t.filter(any_null).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 0)
-                 .select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check"),
-                         F.lit(col_name).alias("column"), F.lit(None).cast("string").alias("value"), "n"))
-        parts += [dup, nulls]
+        per_key = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        bad = per_key.filter((F.col("n") > 1) | any_null)
+        parts.append(bad.select(
+            F.lit(name).alias("table_name"),
+            F.when(any_null, F.lit("null_key")).otherwise(F.lit("duplicate_key")).alias("check"),
+            F.lit(",".join(keys)).alias("column"),
+            F.when(~any_null, F.concat_ws(",", *[F.col(k).cast("string") for k in keys])).alias("value"), "n"))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
