@@ -168,23 +168,29 @@ class StarBuilder:
                                            "province", "from_tracks")
 
     @cached_property
-    def main_artist(self) -> DataFrame:
-        """(track_no, main_artist_id): owner of the track's source artist id, else the smallest
-        artist_id whose name key equals the primary artist's key; NULL when neither exists."""
-        k = self.kept.select("track_no", "id_artist", "primary_artist")
+    def resolved(self) -> DataFrame:
+        """Kept tracks plus ``main_artist_id``, materialised once so that fact rows never need a
+        fact-sized join again.  The main artist is the owner of the track's source artist id, else
+        the smallest artist_id whose name key equals the primary artist's key; NULL when neither."""
+        k = self.kept
         by_id = k.join(self.id_map.withColumnRenamed("artist_id", "_by_id"),
                        k["id_artist"] == F.col("id_author"), "left").drop("id_author")
         keyed = with_name_key(by_id, "primary_artist", "_pkey")
         first_by_key = self.dim_artist_full.groupBy("name_key").agg(F.min("artist_id").alias("_by_name"))
         resolved = keyed.join(first_by_key, keyed["_pkey"] == first_by_key["name_key"], "left")
-        return self._pin(resolved.select("track_no", F.coalesce("_by_id", "_by_name").alias("main_artist_id")),
-                         "main_artist")
+        out = resolved.withColumn("main_artist_id", F.coalesce("_by_id", "_by_name")).drop(
+            "_by_id", "_by_name", "_pkey", "name_key")
+        return self._pin(out, "resolved")
+
+    @cached_property
+    def main_artist(self) -> DataFrame:
+        """(track_no, main_artist_id) of kept tracks."""
+        return self.resolved.select("track_no", "main_artist_id")
 
     @cached_property
     def bridge(self) -> DataFrame:
         """One row per (track_id, artist_id): 'Main' wins over 'Featured'; repeats collapse."""
-        main = (self.main_artist.filter(F.col("main_artist_id").isNotNull())
-                .join(self.kept.select("track_no", "track_id"), "track_no")
+        main = (self.resolved.filter(F.col("main_artist_id").isNotNull())
                 .select("track_id", F.col("main_artist_id").alias("artist_id"), F.lit(0).alias("_prio")))
         feat = (self.featured_names.join(self.name_map, "name_key")
                 .select("track_id", "artist_id", F.lit(1).alias("_prio")))
@@ -267,7 +273,7 @@ class StarBuilder:
         popularity, year, month, day, quarter, season, mood, explicit, n_tokens, rec_no
         (and virality_tier when asked for).
         """
-        k = self.kept.join(self.main_artist, "track_no", "left")
+        k = self.resolved
         out = k.select(
             F.col("track_no").alias("fact_id"), "track_id",
             F.when(F.col("id_album") != "", F.col("id_album")).alias("album_id"), "date_id",
