@@ -117,6 +117,11 @@ def ingest_tracks(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
 
 
 # ---- daily totals by scrape day ----------------------------------------------------------------
+def utc_day(ts):
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
     """Per calendar day (UTC) of ``scraped_at``: records, parsed streams and distinct non-NULL ids.
 
@@ -127,7 +132,7 @@ def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
     totals_root, pairs_root = f"{out_root}/totals", f"{out_root}/pairs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(F.to_date("scraped_at").alias("day"), "id",
+        b = batch.select(utc_day("scraped_at").alias("day"), "id",
                          numbers.safe_long("streams_1month").alias("streams"))
         b.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.sum("streams").alias("streams")).write.mode(
             "overwrite").parquet(f"{totals_root}/batch_id={batch_id}")
