@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
 from starlens.operators import cluster, enrich, impute, profile, sampling, staging
-from starlens.plans import cube, reports, star
+from starlens.plans import careers, cube, reports, star
 from starlens.plans.star import StarBuilder
 from starlens.session import work_dir
 from starlens.sources import files, warehouse
@@ -285,6 +285,24 @@ def collaboration_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.collaboration_lift(f, s.bridge)
 
 
+def artist_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last dated track per main artist, years active and streams, for a career timeline."""
+    s, f = _fact(spark, data_dir)
+    return careers.artist_career_span(f, s.dim_artist_full)
+
+
+def mood_transition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of mood changes between consecutive dated tracks of the same main artist."""
+    _, f = _fact(spark, data_dir)
+    return careers.mood_transition(f)
+
+
+def regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per main-artist region, featured collaborators from other known regions."""
+    s, f = _fact(spark, data_dir)
+    return careers.regional_reach(f, s.bridge, s.dim_artist_full)
+
+
 def top_artists_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten primary artists with the highest mean streams per counted track."""
     return reports.top_artists_by_mean(staging.stage_tracks(_raw(spark, data_dir).tracks_raw), 10)

@@ -393,3 +393,34 @@ FROM fact f LEFT JOIN dim_artist_full a ON a.artist_id = f.main_artist_id
 LEFT JOIN credits c USING (track_id)
 GROUP BY f.year, f.mood, a.country
 """
+
+ARTIST_CAREER_SPAN_SQL = STAR_SQL + """
+SELECT f.main_artist_id, a.name, min(f.date_id) AS first_date_id, max(f.date_id) AS last_date_id,
+       min(f.year) AS first_year, max(f.year) AS last_year, max(f.year) - min(f.year) + 1 AS active_years,
+       count(*) AS dated_tracks, CAST(sum(f.streams_1month) AS BIGINT) AS streams
+FROM fact f JOIN dim_artist_full a ON a.artist_id = f.main_artist_id
+WHERE f.date_id <> 0 GROUP BY f.main_artist_id, a.name
+"""
+
+MOOD_TRANSITION_SQL = STAR_SQL + """
+, pairs AS (
+  SELECT mood,
+         lead(mood) OVER (PARTITION BY main_artist_id ORDER BY date_id, fact_id) AS next_mood,
+         lead(fact_id) OVER (PARTITION BY main_artist_id ORDER BY date_id, fact_id) AS next_fact
+  FROM fact WHERE date_id <> 0 AND main_artist_id IS NOT NULL)
+SELECT mood, next_mood, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY mood) AS share
+FROM pairs WHERE next_fact IS NOT NULL GROUP BY mood, next_mood
+"""
+
+REGIONAL_REACH_SQL = STAR_SQL + """
+, links AS (
+  SELECT DISTINCT am.region, b.track_id, b.artist_id, af.region AS feat_region
+  FROM fact f JOIN dim_artist_full am ON am.artist_id = f.main_artist_id
+  JOIN bridge b ON b.track_id = f.track_id AND b.role = 'Featured'
+  JOIN dim_artist_full af ON af.artist_id = b.artist_id
+  WHERE am.region IS NOT NULL AND af.region IS NOT NULL AND af.region <> am.region)
+SELECT region, count(DISTINCT (track_id, artist_id)) AS featured_links, count(DISTINCT artist_id) AS collaborators,
+       count(DISTINCT feat_region) AS collaborator_regions
+FROM links GROUP BY region
+"""
