@@ -1,11 +1,11 @@
 """Continuous ingest of scraped records with exactly-once results across restarts.
 
-Each micro-batch is written under its batch id (``.../batch_id=N``) with an
-overwrite, so a batch replayed after a failure replaces its own earlier output
-instead of adding to it; the stream checkpoint records which batches are done.
-Upserts by key keep a copy-on-write versioned table (``v=N`` is the table
-after batch N), each version built from the latest earlier version plus the
-batch, which makes a replay of batch N rebuild the same ``v=N``.
+Each micro-batch writes only its own rows, under its batch id (``.../batch_id=N``),
+with an overwrite, so a batch replayed after a failure replaces its own earlier
+output instead of adding to it; the stream checkpoint records which batches are
+done.  Upserts by key are read as the reduction by key of every committed batch
+folder, so a micro-batch costs in proportion to its own size, never to the size
+of the table it updates.
 """
 
 from __future__ import annotations
@@ -32,41 +32,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Largest committed version number under ``root`` (optionally below ``before``)."""
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Batch folders (``batch_id=N``) under ``root`` whose write finished, by batch id."""
     if not path_exists(spark, root):
-        return None
+        return []
     fs, p = _fs(spark, root)
-    best = None
+    found = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        v = int(name[2:])
-        if before is not None and v >= before:
-            continue
-        if not fs.exists(st.getPath().suffix("/_SUCCESS")):
-            continue
-        best = v if best is None or v > best else best
-    return best
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    v = latest_version(spark, root)
-    if v is None:
+        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            found.append((int(name[len("batch_id="):]), st.getPath().toString()))
+    return [path for _, path in sorted(found)]
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of every committed batch under ``root`` (an empty frame before the first)."""
+    paths = committed_batches(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={v}")
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def upsert_version(batch: DataFrame, batch_id: int, root: str, key: str,
-                   reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Write version ``batch_id`` = reduce(previous version + batch) by ``key``."""
-    spark = batch.sparkSession
-    prev_v = latest_version(spark, root, before=batch_id)
-    merged = batch
-    if prev_v is not None:
-        merged = spark.read.schema(batch.schema).parquet(f"{root}/v={prev_v}").unionByName(batch)
-    reduce(merged).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+def write_batch(rows: DataFrame, batch_id: int, root: str) -> None:
+    """Write one micro-batch's rows as ``<root>/batch_id=N``; a replay overwrites its own folder."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -104,8 +93,7 @@ def ingest_tracks(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = stage_tracks(batch).select(*INGEST_COLUMNS)
         typed.filter(F.col("id").isNull()).write.mode("overwrite").parquet(f"{rejected_root}/batch_id={batch_id}")
-        good = keep_first_by_id(typed.filter(F.col("id").isNotNull()))
-        upsert_version(good, batch_id, staged_root, "id", keep_first_by_id)
+        write_batch(keep_first_by_id(typed.filter(F.col("id").isNotNull())), batch_id, staged_root)
 
     run_available(stream, handle, f"{out_root}/_checkpoint")
     spark = stream.sparkSession
@@ -113,7 +101,7 @@ def ingest_tracks(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
                            T.StructField("title", T.StringType()), T.StructField("primary_artist", T.StringType()),
                            T.StructField("streams_1month", T.LongType()),
                            T.StructField("scraped_at", T.TimestampType())])
-    return lambda: read_latest(spark, staged_root, schema)
+    return lambda: keep_first_by_id(read_batches(spark, staged_root, schema))
 
 
 # ---- daily totals by scrape day ----------------------------------------------------------------
@@ -122,6 +110,11 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+TOTALS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("records", T.LongType()),
+                             T.StructField("streams", T.LongType())])
+PAIRS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("id", T.StringType())])
+
+
 def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
     """Per calendar day (UTC) of ``scraped_at``: records, parsed streams and distinct non-NULL ids.
 
@@ -134,22 +127,18 @@ def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(utc_day("scraped_at").alias("day"), "id",
                          numbers.safe_long("streams_1month").alias("streams"))
-        b.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.sum("streams").alias("streams")).write.mode(
-            "overwrite").parquet(f"{totals_root}/batch_id={batch_id}")
-        b.filter(F.col("id").isNotNull()).select("day", "id").distinct().write.mode("overwrite").parquet(
-            f"{pairs_root}/batch_id={batch_id}")
+        write_batch(b.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.sum("streams").alias("streams")),
+                    batch_id, totals_root)
+        write_batch(b.filter(F.col("id").isNotNull()).select("day", "id").distinct(), batch_id, pairs_root)
 
     run_available(stream, handle, f"{out_root}/_checkpoint")
     spark = stream.sparkSession
 
     def result() -> DataFrame:
-        totals = spark.read.parquet(totals_root).groupBy("day").agg(
+        totals = read_batches(spark, totals_root, TOTALS_SCHEMA).groupBy("day").agg(
             F.sum("records").cast("bigint").alias("records"), F.sum("streams").cast("bigint").alias("streams"))
-        if path_exists(spark, pairs_root):
-            ids = spark.read.parquet(pairs_root).select("day", "id").distinct().groupBy("day").agg(
-                F.count(F.lit(1)).alias("distinct_ids"))
-        else:
-            ids = spark.createDataFrame([], "day date, distinct_ids bigint")
+        ids = read_batches(spark, pairs_root, PAIRS_SCHEMA).distinct().groupBy("day").agg(
+            F.count(F.lit(1)).alias("distinct_ids"))
         return totals.join(ids, "day", "left").select(
             "day", "records", "streams", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"))
 
@@ -172,7 +161,7 @@ def latest_stats_stream(stream: DataFrame, out_root: str) -> Callable[[], DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = enrich.parse_video_stats(batch).select(*LATEST_COLUMNS)
-        upsert_version(keep_latest_by_video(parsed), batch_id, root, "video_id", keep_latest_by_video)
+        write_batch(keep_latest_by_video(parsed), batch_id, root)
 
     run_available(stream, handle, f"{out_root}/_checkpoint")
     spark = stream.sparkSession
@@ -180,6 +169,6 @@ def latest_stats_stream(stream: DataFrame, out_root: str) -> Callable[[], DataFr
                            T.StructField("batch_no", T.LongType()), T.StructField("pos", T.IntegerType()),
                            T.StructField("view_count", T.LongType()), T.StructField("like_count", T.LongType()),
                            T.StructField("comment_count", T.LongType())])
-    return lambda: read_latest(spark, root, schema)
+    return lambda: keep_latest_by_video(read_batches(spark, root, schema))
 
 

@@ -48,3 +48,15 @@ def test_daily_totals_count_late_rows_in_their_day(spark, sf001):
     want = {r["d"]: (r["n"], r["k"]) for r in raw.groupBy(F.to_date("scraped_at").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("k")).collect()}
     assert got == want
+
+
+def test_unfinished_batches_are_ignored_and_replays_replace(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-batches-"), "t")
+    schema = "id string, rec_no long"
+    ingest.write_batch(spark.createDataFrame([("a", 5), ("b", 7)], schema), 0, root)
+    ingest.write_batch(spark.createDataFrame([("a", 9)], schema), 1, root)
+    ingest.write_batch(spark.createDataFrame([("a", 3)], schema), 1, root)  # replay of batch 1
+    ingest.write_batch(spark.createDataFrame([("b", 1)], schema), 2, root)
+    os.remove(os.path.join(root, "batch_id=2", "_SUCCESS"))  # as if the writer died before committing
+    rows = ingest.read_batches(spark, root, spark.createDataFrame([], schema).schema)
+    assert sorted(tuple(r) for r in rows.collect()) == [("a", 3), ("a", 5), ("b", 7)]
