@@ -282,3 +282,62 @@ SELECT id, rec_no, title, primary_artist, streams_1month, scraped_at FROM (
          row_number() OVER (PARTITION BY {_tok('id')} ORDER BY rec_no) AS r
   FROM tracks_raw) WHERE id IS NOT NULL AND r = 1
 """
+
+# ---- bands, labels and virality over the star ----------------------------------------------------
+_BLANK = "({x} IS NULL OR trim({x}) = '')"
+
+
+def _vulgarity(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'Unknown' WHEN {x} = 0 THEN 'Clean (0)' WHEN {x} <= 3 THEN 'Low (1-3)' "
+            f"WHEN {x} <= 15 THEN 'High (4-15)' ELSE 'Extreme (>15)' END")
+
+
+TRACK_BANDS_SQL = STAR_SQL + f"""
+, t AS (
+  SELECT track_id, {safe_int_sql('swear_it')} AS swear_it, {safe_int_sql('swear_en')} AS swear_en,
+         coalesce(n_tokens, 0.0) AS n_tokens, coalesce(char_per_tok, 0.0) AS char_per_tok,
+         coalesce(avg_token_per_clause, 0.0) AS avg_token_per_clause, coalesce(duration_ms, 0.0) AS duration_ms
+  FROM kept)
+SELECT track_id, {_vulgarity('swear_it')} AS vulgarity_it, {_vulgarity('swear_en')} AS vulgarity_en,
+       CASE WHEN n_tokens < 100 THEN 'Instrumental/Minimal (<100)' WHEN n_tokens < 370 THEN 'Short Lyrical'
+            WHEN n_tokens < 615 THEN 'Standard Pop' ELSE 'Verbose Rap (>615)' END AS lyrical_density,
+       CASE WHEN char_per_tok < 3.8 THEN 'Simple Words' WHEN char_per_tok <= 4.2 THEN 'Average'
+            ELSE 'Complex Words' END AS vocabulary,
+       CASE WHEN avg_token_per_clause < 5 THEN 'Fragmented/Short' WHEN avg_token_per_clause <= 10 THEN 'Standard Flow'
+            ELSE 'Dense/Long Sentences' END AS sentence_flow,
+       CASE WHEN duration_ms < 150000 THEN 'Short (< 2:30)' WHEN duration_ms < 270000 THEN 'Radio Standard'
+            ELSE 'Long/Extended (> 4:30)' END AS duration_band
+FROM t
+"""
+
+GEO_FALLBACK_SQL = STAR_SQL + f"""
+, g AS (
+  SELECT artist_id,
+         CASE WHEN {_BLANK.format(x='country')} THEN NULL ELSE country END AS c,
+         CASE WHEN {_BLANK.format(x='region')} THEN NULL ELSE region END AS r,
+         CASE WHEN {_BLANK.format(x='province')} THEN NULL ELSE province END AS p,
+         CASE WHEN {_BLANK.format(x='birth_place')} THEN NULL ELSE birth_place END AS b
+  FROM dim_artist_full),
+f AS (
+  SELECT *, CASE WHEN c = 'Italy' THEN 'Unknown (Italy)' ELSE coalesce(c, 'Unknown') END AS from_country FROM g)
+SELECT artist_id, coalesce(c, 'Unknown') AS country_label, coalesce(r, from_country) AS region_label,
+       coalesce(p, 'Unknown (' || r || ')', from_country) AS province_label,
+       coalesce(b, 'Unknown (' || p || ')', 'Unknown (' || r || ')', from_country) AS place_label
+FROM f
+"""
+
+_KEPT_TIERS = STAR_SQL + "," + _HITS + "," + _PARSED_POS + f""",
+kept_tiers AS (
+  SELECT k.track_no, k.track_id, {_TIER.format(x='l.view_count')} AS virality_tier
+  FROM kept k JOIN with_ids w USING (rec_no) LEFT JOIN latest l ON l.video_id = w.video_id)"""
+
+DIM_VIRALITY_SQL = _KEPT_TIERS + """
+SELECT CAST(row_number() OVER (ORDER BY min(track_no)) AS INTEGER) AS virality_id, virality_tier
+FROM kept_tiers GROUP BY virality_tier
+"""
+
+VIRALITY_EXPLICIT_SQL = _KEPT_TIERS + """
+SELECT t.virality_tier, f.explicit, avg(f.streams_1month) AS streams_mean, count(DISTINCT f.track_id) AS track_count
+FROM fact f JOIN kept_tiers t ON t.track_no = f.fact_id
+GROUP BY t.virality_tier, f.explicit
+"""
