@@ -445,10 +445,17 @@ def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct tracks and stream quantiles per primary artist, in bounded memory."""
+    """Distinct tracks and approximate stream quantiles per primary artist, in bounded memory.
+
+    The distinct count is exact: Spark plans it as a distinct of (artist, id) pairs, shuffled on
+    both columns, then a count per artist with partial aggregation, so a hot artist is spread over
+    many tasks.  A HyperLogLog sketch would have a statistical error only, which can exceed 5%
+    for an artist with a few tracks.  The quantiles use a bounded sketch per artist with a rank
+    error of at most 1/10000 of the artist's rows.
+    """
     t = _raw(spark, data_dir).tracks_raw.filter(F.col("primary_artist").isNotNull())
     g = t.groupBy("primary_artist").agg(
-        F.approx_count_distinct("id", 0.02).alias("approx_tracks"),
+        F.count_distinct("id").alias("approx_tracks"),
         F.percentile_approx(numbers.safe_long("streams_1month"), [0.5, 0.9], 10000).alias("_p"))
     return g.select("primary_artist", "approx_tracks", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
