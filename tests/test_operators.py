@@ -54,6 +54,28 @@ def test_exact_quantiles_match_numpy(spark):
     assert out["h"]["q1"] == 1.0 and out["h"]["n"] == 1
 
 
+def test_exact_quantiles_refine_large_buckets(spark):
+    """A tiny per-task bound forces buckets to be cut again (6,000 values in 8 buckets, then 8
+    more, before a bucket fits 100 rows); ties, a hot value and a one-value group must still
+    give the exact interpolated quantiles."""
+    rng = np.random.default_rng(11)
+    groups = {
+        "skewed": list(rng.normal(0, 1, 3000)) + [0.0] * 2000 + list(rng.integers(0, 5, 1000).astype(float)),
+        "wide": list(rng.lognormal(1, 3, 2500)),
+        "one": [7.5],
+        "pair": [1.0, 3.0],
+    }
+    rows = [(k, float(x)) for k, xs in groups.items() for x in xs] + [("wide", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r["k"]: r for r in quantiles.exact_quantiles(df, ["k"], "v", probs, buckets=8, max_rank_rows=100)
+           .collect()}
+    for k, xs in groups.items():
+        assert got[k]["n"] == len(xs)
+        for i, p in enumerate(probs):
+            assert got[k][f"q{i}"] == pytest.approx(float(np.quantile(xs, p)), rel=1e-12, abs=1e-12), (k, p)
+
+
 def test_lookup_strict_fails_on_missing_key(spark):
     rows = spark.createDataFrame([(1, 10), (2, 11)], "fact_id long, k long")
     dim = spark.createDataFrame([(10, "x")], "k long, name string")
