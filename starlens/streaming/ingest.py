@@ -5,7 +5,8 @@ with an overwrite, so a batch replayed after a failure replaces its own earlier
 output instead of adding to it; the stream checkpoint records which batches are
 done.  Upserts by key are read as the reduction by key of every committed batch
 folder, so a micro-batch costs in proportion to its own size, never to the size
-of the table it updates.
+of the table it updates.  Once enough batches pile up, they are folded into one
+compacted base, so reads do not grow with the stream's history either.
 """
 
 from __future__ import annotations
@@ -32,22 +33,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batch folders (``batch_id=N``) under ``root`` whose write finished, by batch id."""
+def _finished(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of the folders ``<prefix>N`` under ``root`` whose write finished, by number."""
     if not path_exists(spark, root):
         return []
     fs, p = _fs(spark, root)
     found = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            found.append((int(name[len("batch_id="):]), st.getPath().toString()))
-    return [path for _, path in sorted(found)]
+        if name.startswith(prefix) and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            found.append((int(name[len(prefix):]), st.getPath().toString()))
+    return sorted(found)
+
+
+BATCH_PREFIX = "batch_id="
+BASE_PREFIX = "compacted_upto="
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Batch folders (``batch_id=N``) under ``root`` whose write finished, by batch id."""
+    return [path for _, path in _finished(spark, root, BATCH_PREFIX)]
+
+
+def live_paths(spark: SparkSession, root: str) -> list[str]:
+    """The folders that hold the current rows: the newest compacted base (``compacted_upto=N``)
+    and every finished batch after it."""
+    bases = _finished(spark, root, BASE_PREFIX)
+    upto, head = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
+    return head + [path for n, path in _finished(spark, root, BATCH_PREFIX) if n > upto]
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of every committed batch under ``root`` (an empty frame before the first)."""
-    paths = committed_batches(spark, root)
+    """Rows of the compacted base and every committed batch after it (an empty frame before the first)."""
+    paths = live_paths(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -55,7 +73,27 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 def write_batch(rows: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch's rows as ``<root>/batch_id=N``; a replay overwrites its own folder."""
-    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{root}/{BATCH_PREFIX}{batch_id}")
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame],
+            min_batches: int = 16) -> bool:
+    """Fold the base and the batches after it into a new base once ``min_batches`` have piled up.
+
+    ``reduce`` must give the same answer on its own output as on its input (a sum by key, a
+    distinct, a latest-by-key), so the base stands in for the batches it covers.  Runs only after
+    a stream stopped cleanly, when every finished batch is also committed in the stream's
+    checkpoint and none can be replayed.  Older folders stay where they are; readers skip them.
+    Returns whether a base was written.
+    """
+    bases = _finished(spark, root, BASE_PREFIX)
+    upto = bases[-1][0] if bases else -1
+    pending = [n for n, _ in _finished(spark, root, BATCH_PREFIX) if n > upto]
+    if len(pending) < max(1, min_batches):
+        return False
+    reduce(read_batches(spark, root, schema)).write.mode("overwrite").parquet(
+        f"{root}/{BASE_PREFIX}{pending[-1]}")
+    return True
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -85,9 +123,10 @@ def keep_first_by_id(df: DataFrame) -> DataFrame:
     return df.groupBy("id").agg(F.min_by(packed, "rec_no").alias("r")).select("id", "r.*")
 
 
-def ingest_tracks(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
+def ingest_tracks(stream: DataFrame, out_root: str, compact_after: int = 16) -> Callable[[], DataFrame]:
     """Start a restartable ingest: staged rows upserted by id into ``<out_root>/staged``, NULL-id rows
-    to ``<out_root>/rejected``.  Returns a function reading the current staged table."""
+    to ``<out_root>/rejected``.  Returns a function reading the current staged table.  Once
+    ``compact_after`` batches pile up, the staged rows are folded into one base."""
     staged_root, rejected_root = f"{out_root}/staged", f"{out_root}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +140,7 @@ def ingest_tracks(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
                            T.StructField("title", T.StringType()), T.StructField("primary_artist", T.StringType()),
                            T.StructField("streams_1month", T.LongType()),
                            T.StructField("scraped_at", T.TimestampType())])
+    compact(spark, staged_root, schema, keep_first_by_id, compact_after)
     return lambda: keep_first_by_id(read_batches(spark, staged_root, schema))
 
 
@@ -115,7 +155,13 @@ TOTALS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField(
 PAIRS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("id", T.StringType())])
 
 
-def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
+def add_day_totals(totals: DataFrame) -> DataFrame:
+    """Day totals added up by day (also folds already added totals)."""
+    return totals.groupBy("day").agg(F.sum("records").cast("bigint").alias("records"),
+                                     F.sum("streams").cast("bigint").alias("streams"))
+
+
+def daily_totals(stream: DataFrame, out_root: str, compact_after: int = 16) -> Callable[[], DataFrame]:
     """Per calendar day (UTC) of ``scraped_at``: records, parsed streams and distinct non-NULL ids.
 
     No watermark: a late record is counted in its own day however late it arrives.  Each batch
@@ -133,10 +179,11 @@ def daily_totals(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
 
     run_available(stream, handle, f"{out_root}/_checkpoint")
     spark = stream.sparkSession
+    compact(spark, totals_root, TOTALS_SCHEMA, add_day_totals, compact_after)
+    compact(spark, pairs_root, PAIRS_SCHEMA, lambda df: df.distinct(), compact_after)
 
     def result() -> DataFrame:
-        totals = read_batches(spark, totals_root, TOTALS_SCHEMA).groupBy("day").agg(
-            F.sum("records").cast("bigint").alias("records"), F.sum("streams").cast("bigint").alias("streams"))
+        totals = add_day_totals(read_batches(spark, totals_root, TOTALS_SCHEMA))
         ids = read_batches(spark, pairs_root, PAIRS_SCHEMA).distinct().groupBy("day").agg(
             F.count(F.lit(1)).alias("distinct_ids"))
         return totals.join(ids, "day", "left").select(
@@ -155,7 +202,7 @@ def keep_latest_by_video(df: DataFrame) -> DataFrame:
             .select("video_id", "r.*"))
 
 
-def latest_stats_stream(stream: DataFrame, out_root: str) -> Callable[[], DataFrame]:
+def latest_stats_stream(stream: DataFrame, out_root: str, compact_after: int = 16) -> Callable[[], DataFrame]:
     """Upsert parsed statistics by video id, newer fetches winning, whatever the arrival order."""
     root = f"{out_root}/stats"
 
@@ -169,6 +216,7 @@ def latest_stats_stream(stream: DataFrame, out_root: str) -> Callable[[], DataFr
                            T.StructField("batch_no", T.LongType()), T.StructField("pos", T.IntegerType()),
                            T.StructField("view_count", T.LongType()), T.StructField("like_count", T.LongType()),
                            T.StructField("comment_count", T.LongType())])
+    compact(spark, root, schema, keep_latest_by_video, compact_after)
     return lambda: keep_latest_by_video(read_batches(spark, root, schema))
 
 

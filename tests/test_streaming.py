@@ -60,3 +60,53 @@ def test_unfinished_batches_are_ignored_and_replays_replace(spark):
     os.remove(os.path.join(root, "batch_id=2", "_SUCCESS"))  # as if the writer died before committing
     rows = ingest.read_batches(spark, root, spark.createDataFrame([], schema).schema)
     assert sorted(tuple(r) for r in rows.collect()) == [("a", 3), ("a", 5), ("b", 7)]
+
+
+def _drop_file(df, src, name):
+    df.coalesce(1).write.parquet(os.path.join(src, name))
+    part = [f for f in os.listdir(os.path.join(src, name)) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(src, name, part), os.path.join(src, f"tracks_raw_{name}.parquet"))
+
+
+def test_compaction_keeps_answers_and_shrinks_reads(spark, sf001):
+    """Compacting after every run must give the same upserts and day totals as the batch answer,
+    while a reader only opens the base and the batches after it."""
+    raw = read_table(spark, sf001, "tracks_raw")
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    days_out = tempfile.mkdtemp(prefix="stream-days-")
+    for i in range(3):
+        _drop_file(raw.filter(F.col("rec_no") % 3 == (2 - i)), src, str(i))
+        staged = ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW, 1), out,
+                                      compact_after=1)
+        days = ingest.daily_totals(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW, 1), days_out,
+                                   compact_after=1)
+    # A repeat of rows already delivered, then a restart with nothing new.
+    _drop_file(raw.filter(F.col("rec_no") % 50 == 0), src, "3")
+    staged = ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW), out, compact_after=1)
+    staged = ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW), out, compact_after=1)
+    assert len(ingest.live_paths(spark, os.path.join(out, "staged"))) == 1
+    final = {r["id"]: r["rec_no"] for r in staged().collect()}
+    want = {r["id"]: r["m"] for r in raw.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("rec_no").alias("m")).collect()}
+    assert final == want
+    got = {r["day"]: (r["records"], r["distinct_ids"]) for r in days().collect()}
+    want_days = {r["d"]: (r["n"], r["k"]) for r in raw.groupBy(F.to_date("scraped_at").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("k")).collect()}
+    assert got == want_days
+
+
+def test_compaction_waits_for_enough_batches(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-batches-"), "t")
+    schema = spark.createDataFrame([], "day string, records long").schema
+    for i in range(3):
+        ingest.write_batch(spark.createDataFrame([("d", 1)], schema), i, root)
+
+    def add(df):
+        return df.groupBy("day").agg(F.sum("records").alias("records"))
+
+    assert not ingest.compact(spark, root, schema, add, min_batches=4)
+    assert ingest.compact(spark, root, schema, add, min_batches=3)
+    ingest.write_batch(spark.createDataFrame([("d", 5)], schema), 3, root)
+    assert [os.path.basename(p) for p in ingest.live_paths(spark, root)] == ["compacted_upto=2", "batch_id=3"]
+    assert add(ingest.read_batches(spark, root, schema)).collect()[0]["records"] == 8
