@@ -80,7 +80,8 @@ def name_keys(names: DataFrame, raw_col: str, key_col: str = "name_key") -> Data
 
 def clean_text(c) -> Column:
     """NULL to empty text; line feed to a space; carriage return removed."""
-    return F.translate(F.regexp_replace(F.coalesce(_col(c), F.lit("")), "\n", " "), "\r", "")
+    # One pass: line feed maps to a space, carriage return has no counterpart and is dropped.
+    return F.translate(F.coalesce(_col(c), F.lit("")), "\n\r", " ")
 
 
 def null_tokens(c) -> Column:
