@@ -31,6 +31,10 @@ from starlens.sources.tables import AUDIO_FEATURES
 
 DIM_TIME_SENTINEL = (0, "1900-01-01", 0, 0, 0, 0, "Unknown")
 
+# Columns of kept tracks carried with their main artist (see ``StarBuilder.resolved``).
+RESOLVED_COLUMNS = ["track_no", "track_id", "rec_no", "id_album", "date_id", "y", "m", "d", "streams_1month",
+                    "popularity", "mood_tag", "explicit", "n_tokens", "main_artist_id"]
+
 
 def track_id_text(n) -> "F.Column":
     """'TR' followed by the number zero-padded to at least six digits."""
@@ -169,7 +173,7 @@ class StarBuilder:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Kept tracks plus ``main_artist_id``, materialised once so that fact rows never need a
+        """Fact columns of kept tracks plus ``main_artist_id``, materialised once so that fact rows never need a
         fact-sized join again.  The main artist is the owner of the track's source artist id, else
         the smallest artist_id whose name key equals the primary artist's key; NULL when neither."""
         k = self.kept
@@ -178,9 +182,10 @@ class StarBuilder:
         keyed = with_name_key(by_id, "primary_artist", "_pkey")
         first_by_key = self.dim_artist_full.groupBy("name_key").agg(F.min("artist_id").alias("_by_name"))
         resolved = keyed.join(first_by_key, keyed["_pkey"] == first_by_key["name_key"], "left")
-        out = resolved.withColumn("main_artist_id", F.coalesce("_by_id", "_by_name")).drop(
-            "_by_id", "_by_name", "_pkey", "name_key")
-        return self._pin(out, "resolved")
+        out = resolved.withColumn("main_artist_id", F.coalesce("_by_id", "_by_name"))
+        # Only what the fact, the bridge and the main-artist map read: the kept copy already
+        # holds the wide text columns (lyrics, word lists), so they are not written twice.
+        return self._pin(out.select(*RESOLVED_COLUMNS), "resolved")
 
     @cached_property
     def main_artist(self) -> DataFrame:
