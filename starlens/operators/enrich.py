@@ -179,10 +179,12 @@ def resolve_hierarchy(starts: DataFrame, area_links: DataFrame, max_steps: int =
     regions = F.array(*[F.lit(r) for r in ITALIAN_REGIONS])
     for _ in range(max_steps):
         step = state.join(links.withColumnRenamed("area_id", "_a"), F.col("cur") == F.col("_a"), "left")
+        # A NULL parent type or name matches nothing, so every flag is a plain true or false.
         live = ~F.col("done") & F.col("parent_id").isNotNull()
-        is_country = live & (F.col("parent_type") == "Country")
-        is_region = live & ~is_country & F.array_contains(regions, F.col("parent_name"))
-        is_prov = live & ~is_country & ~is_region & F.col("parent_type").isin(PROVINCE_TYPES)
+        is_country = live & F.coalesce(F.col("parent_type") == "Country", F.lit(False))
+        is_region = live & ~is_country & F.coalesce(F.array_contains(regions, F.col("parent_name")), F.lit(False))
+        is_prov = (live & ~is_country & ~is_region
+                   & F.coalesce(F.col("parent_type").isin(PROVINCE_TYPES), F.lit(False)))
         state = step.select(
             "area_id",
             F.when(live & ~is_country, F.col("parent_id")).otherwise(F.col("cur")).alias("cur"),

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs over raw records: staging, profiling,
 enrichment from stored answers and imputation.  Tests compare each job with its statement."""
 
+from starlens.operators.enrich import ITALIAN_REGIONS, PROVINCE_TYPES
 from starlens.plans.star_sql import STAR_SQL, clean_date_sql, name_key_sql, safe_int_sql
 
 
@@ -341,3 +342,60 @@ SELECT t.virality_tier, f.explicit, avg(f.streams_1month) AS streams_mean, count
 FROM fact f JOIN kept_tiers t ON t.track_no = f.fact_id
 GROUP BY t.virality_tier, f.explicit
 """
+
+
+# ---- scaling, pairing by position, area hierarchy ---------------------------------------------------
+_ALL_FEATURES = " AND ".join(f"{f} IS NOT NULL" for f in _FEATURES)
+
+MINMAX_SCALE_SQL = f"""
+WITH c AS (SELECT rec_no, {", ".join(_FEATURES)} FROM tracks_raw WHERE {_ALL_FEATURES}),
+s AS (SELECT {", ".join(f"min({f}) AS lo_{f}, max({f}) AS hi_{f}" for f in _FEATURES)} FROM c)
+SELECT rec_no, {", ".join(
+    f"CASE WHEN s.hi_{f} = s.lo_{f} THEN 0.0 ELSE (c.{f} - s.lo_{f}) / (s.hi_{f} - s.lo_{f}) END AS {f}"
+    for f in _FEATURES)}
+FROM c CROSS JOIN s
+"""
+
+POSITIONAL_JOIN_SQL = STAR_SQL + "," + _PARSED_POS + """,
+stats AS (SELECT video_id, view_count, row_number() OVER (ORDER BY batch_no, pos) AS i FROM parsed)
+SELECT printf('TR%06d', k.track_no) AS track_id, k.track_id AS original_id, s.video_id, s.view_count
+FROM kept k JOIN stats s ON s.i = k.track_no
+"""
+
+def _sql_texts(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+RESOLVE_HIERARCHY_SQL = f"""
+WITH RECURSIVE
+links AS (
+  SELECT area_id, parent_id, parent_name, parent_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY position, parent_id) AS r
+    FROM area_links WHERE type = 'part of' AND direction = 'backward')
+  WHERE r = 1
+),
+starts AS (SELECT DISTINCT begin_area.id AS area_id FROM artist_lookup WHERE begin_area.id IS NOT NULL),
+walk AS (
+  SELECT area_id, area_id AS cur, false AS done, CAST(NULL AS VARCHAR) AS province,
+         CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS country, 0 AS step
+  FROM starts
+  UNION ALL
+  SELECT area_id, CASE WHEN live AND NOT is_c THEN parent_id ELSE cur END,
+         done OR NOT live OR is_c,
+         CASE WHEN is_p AND province IS NULL THEN parent_name ELSE province END,
+         CASE WHEN is_r THEN parent_name ELSE region END,
+         CASE WHEN is_c THEN parent_name WHEN is_r AND country IS NULL THEN 'Italy' ELSE country END,
+         step + 1
+  FROM (
+    SELECT *, live AND NOT is_c AND NOT is_r AND coalesce(parent_type IN ({_sql_texts(PROVINCE_TYPES)}), false) AS is_p
+    FROM (
+      SELECT *, live AND NOT is_c AND coalesce(parent_name IN ({_sql_texts(ITALIAN_REGIONS)}), false) AS is_r
+      FROM (
+        SELECT *, live AND coalesce(parent_type = 'Country', false) AS is_c
+        FROM (
+          SELECT w.*, l.parent_id, l.parent_name, l.parent_type, (NOT w.done AND l.parent_id IS NOT NULL) AS live
+          FROM walk w LEFT JOIN links l ON l.area_id = w.cur
+          WHERE w.step < 5))))
+)
+SELECT area_id, province, region, country FROM walk WHERE step = 5
+"""
