@@ -219,9 +219,12 @@ def fetched_places(artists: DataFrame, candidates: DataFrame, lookup: DataFrame,
     chosen = (best_candidate(candidates).filter(F.col("candidate_id").isNotNull())
               .groupBy("artist_name").agg(F.max_by("candidate_id", F.struct("points", F.col("candidate_id")))
                                           .alias("candidate_id")))
-    info = parse_artist_info(lookup).groupBy("mbid").agg(F.first(F.struct("birth_date", "area_id", "area_name"),
-                                                                 ignorenulls=True).alias("i"))
-    info = info.select("mbid", "i.*")
+    # A registry id answered more than once keeps its most complete answer (an area, then a birth
+    # date), ties to the smallest values, so the choice never depends on row order.
+    info = parse_artist_info(lookup).groupBy("mbid").agg(F.min(F.struct(
+        F.col("area_name").isNull().alias("_no_area"), F.col("birth_date").isNull().alias("_no_birth"),
+        "birth_date", "area_id", "area_name")).alias("i"))
+    info = info.select("mbid", "i.birth_date", "i.area_id", "i.area_name")
     places = resolve_hierarchy(info.select("area_id"), area_links)
     matched = (incomplete.join(chosen, incomplete["_name"] == chosen["artist_name"])
                .join(info, F.col("candidate_id") == F.col("mbid"))

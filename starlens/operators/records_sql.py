@@ -230,8 +230,8 @@ SELECT video_id, (row_number() OVER (ORDER BY video_id) - 1) // 50 AS batch FROM
   AND video_id NOT IN (SELECT video_id FROM parsed))
 """
 
-BEST_CANDIDATE_SQL = """
-WITH c AS (
+_BEST_CTES = """
+c AS (
   SELECT row_number() OVER () AS rid, artist_name, artists FROM artist_candidates
 ),
 e AS (
@@ -244,7 +244,9 @@ e AS (
   FROM (SELECT rid, artist_name, unnest(artists[1:5]) AS a, generate_subscripts(artists[1:5], 1) AS pos FROM c)
   WHERE a.type = 'Person'
 ),
-best AS (SELECT rid, arg_max(id, pts * 100 - pos) AS id, max(pts) AS pts FROM e GROUP BY rid)
+best AS (SELECT rid, arg_max(id, pts * 100 - pos) AS id, max(pts) AS pts FROM e GROUP BY rid)"""
+
+BEST_CANDIDATE_SQL = "WITH " + _BEST_CTES + """
 SELECT c.artist_name, CASE WHEN b.pts > 80 THEN b.id END AS candidate_id,
        CAST(CASE WHEN b.pts > 80 THEN b.pts END AS INTEGER) AS points
 FROM c LEFT JOIN best b USING (rid)
@@ -366,15 +368,16 @@ def _sql_texts(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-RESOLVE_HIERARCHY_SQL = f"""
-WITH RECURSIVE
+def _area_walk(starts: str) -> str:
+    """CTEs ``links``, ``starts`` (from the given SELECT of ``area_id``), ``walk`` and ``places``."""
+    return f"""
 links AS (
   SELECT area_id, parent_id, parent_name, parent_type FROM (
     SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY position, parent_id) AS r
     FROM area_links WHERE type = 'part of' AND direction = 'backward')
   WHERE r = 1
 ),
-starts AS (SELECT DISTINCT begin_area.id AS area_id FROM artist_lookup WHERE begin_area.id IS NOT NULL),
+starts AS ({starts}),
 walk AS (
   SELECT area_id, area_id AS cur, false AS done, CAST(NULL AS VARCHAR) AS province,
          CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS country, 0 AS step
@@ -396,6 +399,47 @@ walk AS (
           SELECT w.*, l.parent_id, l.parent_name, l.parent_type, (NOT w.done AND l.parent_id IS NOT NULL) AS live
           FROM walk w LEFT JOIN links l ON l.area_id = w.cur
           WHERE w.step < 5))))
-)
-SELECT area_id, province, region, country FROM walk WHERE step = 5
+),
+places AS (SELECT area_id, province, region, country FROM walk WHERE step = 5)"""
+
+
+RESOLVE_HIERARCHY_SQL = "WITH RECURSIVE " + _area_walk(
+    "SELECT DISTINCT begin_area.id AS area_id FROM artist_lookup WHERE begin_area.id IS NOT NULL") + """
+SELECT area_id, province, region, country FROM places
 """
+
+_PLACE_FIELDS = ["birth_date", "birth_place", "province", "region", "country"]
+
+MERGE_ENRICHMENT_SQL = "WITH RECURSIVE " + _BEST_CTES + """,
+cand AS (SELECT c.artist_name, CASE WHEN b.pts > 80 THEN b.id END AS candidate_id,
+                CASE WHEN b.pts > 80 THEN b.pts END AS points FROM c LEFT JOIN best b USING (rid)),
+chosen AS (SELECT artist_name, candidate_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY points DESC, candidate_id DESC) AS r
+             FROM cand WHERE candidate_id IS NOT NULL) WHERE r = 1),
+info0 AS (""" + PARSE_ARTIST_INFO_SQL.strip() + """),
+info AS (SELECT mbid, birth_date, area_id, area_name FROM (
+           SELECT *, row_number() OVER (PARTITION BY mbid ORDER BY area_name IS NULL, birth_date IS NULL,
+                                        birth_date NULLS FIRST, area_id NULLS FIRST, area_name NULLS FIRST) AS r
+           FROM info0) WHERE r = 1),
+""" + _area_walk("SELECT DISTINCT area_id FROM info WHERE area_id IS NOT NULL").strip() + """,
+incomplete AS (SELECT line_no, trim(name) AS nm FROM artists_raw
+               WHERE name IS NOT NULL AND trim(name) <> '' AND ({lacks})),
+fetched AS (
+  SELECT i.line_no, f.birth_date AS f_birth_date, f.area_name AS f_birth_place, p.province AS f_province,
+         p.region AS f_region, CASE WHEN p.country = 'Italy' THEN 'Italia' ELSE p.country END AS f_country
+  FROM incomplete i JOIN chosen ch ON ch.artist_name = i.nm JOIN info f ON f.mbid = ch.candidate_id
+  LEFT JOIN places p ON p.area_id = f.area_id
+),
+merged AS (
+  SELECT a.line_no, {merged},
+         CASE WHEN f.f_country = 'Italia' THEN 'Italiana' ELSE a.nationality END AS nationality,
+         a.nationality AS old_nationality, {olds}
+  FROM artists_raw a LEFT JOIN fetched f ON f.line_no = a.line_no
+)
+SELECT line_no, birth_date, birth_place, province, region, country, nationality,
+       ({changed}) OR nationality IS DISTINCT FROM old_nationality AS updated
+FROM merged
+""".format(lacks=" OR ".join(_lacks(f) for f in _PLACE_FIELDS),
+           merged=", ".join(f"coalesce(f.f_{f}, a.{f}) AS {f}" for f in _PLACE_FIELDS),
+           olds=", ".join(f"a.{f} AS old_{f}" for f in _PLACE_FIELDS),
+           changed=" OR ".join(f"{f} IS DISTINCT FROM old_{f}" for f in _PLACE_FIELDS))
