@@ -410,7 +410,7 @@ SELECT area_id, province, region, country FROM places
 
 _PLACE_FIELDS = ["birth_date", "birth_place", "province", "region", "country"]
 
-MERGE_ENRICHMENT_SQL = "WITH RECURSIVE " + _BEST_CTES + """,
+_MERGE_CTES = _BEST_CTES + """,
 cand AS (SELECT c.artist_name, CASE WHEN b.pts > 80 THEN b.id END AS candidate_id,
                 CASE WHEN b.pts > 80 THEN b.pts END AS points FROM c LEFT JOIN best b USING (rid)),
 chosen AS (SELECT artist_name, candidate_id FROM (
@@ -431,15 +431,28 @@ fetched AS (
   LEFT JOIN places p ON p.area_id = f.area_id
 ),
 merged AS (
-  SELECT a.line_no, {merged},
+  SELECT a.line_no, a.name, {merged},
          CASE WHEN f.f_country = 'Italia' THEN 'Italiana' ELSE a.nationality END AS nationality,
          a.nationality AS old_nationality, {olds}
   FROM artists_raw a LEFT JOIN fetched f ON f.line_no = a.line_no
-)
+)""".format(lacks=" OR ".join(_lacks(f) for f in _PLACE_FIELDS),
+            merged=", ".join(f"coalesce(f.f_{f}, a.{f}) AS {f}" for f in _PLACE_FIELDS),
+            olds=", ".join(f"a.{f} AS old_{f}" for f in _PLACE_FIELDS))
+
+MERGE_ENRICHMENT_SQL = "WITH RECURSIVE " + _MERGE_CTES + """
 SELECT line_no, birth_date, birth_place, province, region, country, nationality,
        ({changed}) OR nationality IS DISTINCT FROM old_nationality AS updated
 FROM merged
-""".format(lacks=" OR ".join(_lacks(f) for f in _PLACE_FIELDS),
-           merged=", ".join(f"coalesce(f.f_{f}, a.{f}) AS {f}" for f in _PLACE_FIELDS),
-           olds=", ".join(f"a.{f} AS old_{f}" for f in _PLACE_FIELDS),
-           changed=" OR ".join(f"{f} IS DISTINCT FROM old_{f}" for f in _PLACE_FIELDS))
+""".format(changed=" OR ".join(f"{f} IS DISTINCT FROM old_{f}" for f in _PLACE_FIELDS))
+
+REPAIR_ARTIST_PLACES_SQL = "WITH RECURSIVE " + _MERGE_CTES + """,
+o AS (SELECT lower(trim(name)) AS k, min((birth_place, province, region, country)) AS v
+      FROM place_overrides GROUP BY 1)
+SELECT m.line_no, m.name, m.birth_date,
+       CASE WHEN o.k IS NOT NULL THEN o.v[1] ELSE m.birth_place END AS birth_place,
+       CASE WHEN o.k IS NOT NULL THEN o.v[2] ELSE m.province END AS province,
+       CASE WHEN o.k IS NOT NULL THEN o.v[3] ELSE m.region END AS region,
+       CASE WHEN o.k IS NOT NULL THEN o.v[4] ELSE m.country END AS country,
+       CASE WHEN o.k IS NOT NULL AND o.v[4] = 'Italia' THEN 'Italiana' ELSE m.nationality END AS nationality
+FROM merged m LEFT JOIN o ON o.k = lower(trim(m.name))
+"""
