@@ -346,6 +346,12 @@ GROUP BY t.virality_tier, f.explicit
 """
 
 
+FACT_STREAMS_SQL = _KEPT_TIERS + """
+SELECT f.fact_id, f.track_id, f.album_id, f.date_id, f.sound_id, f.main_artist_id, t.virality_tier,
+       f.streams_1month, f.popularity
+FROM fact f LEFT JOIN kept_tiers t ON t.track_no = f.fact_id
+"""
+
 # ---- scaling, pairing by position, area hierarchy ---------------------------------------------------
 _ALL_FEATURES = " AND ".join(f"{f} IS NOT NULL" for f in _FEATURES)
 
