@@ -98,3 +98,13 @@ def test_render_list(spark):
 def test_split_names(spark):
     df = spark.createDataFrame([(" A , b,, c ,",), (None,), ("",)], "f string")
     assert [r[0] for r in df.select(text.split_names("f")).collect()] == [["A", "b", "c"], [], []]
+
+
+@pytest.mark.parametrize("value,text_form", [
+    (12345678.9, "12345678,9"), (5.0, "5,0"), (0.25, "0,25"), (-35000000.0, "-35000000,0"),
+    (0.0001, "0,0001"), (1234567.5, "1234567,5"), (None, None)])
+def test_report_numbers_have_no_exponent(spark, value, text_form):
+    from starlens.sources.files import decimal_comma
+
+    df = spark.createDataFrame([(value,)], "x double")
+    assert decimal_comma(df).first()["x"] == text_form
