@@ -97,3 +97,16 @@ def test_positional_join_pairs_by_rank(spark, folder):
     want = [(f"TR{i:06d}", f"TR{i:06d}", s[2], s[3]) for i, s in enumerate(stats[:kept], start=1)]
     got = sorted(tuple(r) for r in jobs.positional_join(spark, folder).collect())
     assert got == want
+
+
+REPORTS = ["songs_per_artist_year", "season_ratio", "region_mood_ratio", "trending_main", "trending_featured",
+           "virality_explicit", "collaboration_lift"]
+
+
+def test_whole_run_loads_every_table_and_writes_every_report(spark, folder):
+    got = dict(jobs.build_and_report(spark, folder).collect())
+    assert set(got) == {f"table:{t}" for t in TABLES} | {f"report:{r}" for r in REPORTS}
+    kept = duck_rows(folder, KEPT_SQL)[0][0]
+    # Imputing and clustering change feature values and moods, never which records are kept.
+    assert got["table:fact_streams"] == kept and got["table:dim_sound"] == kept and got["table:dim_track"] == kept
+    assert all(n > 0 for n in got.values())
