@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,10 +102,17 @@ def _write_star(spark: SparkSession, s: StarBuilder, name: str) -> dict[str, Dat
     """Write the eight tables into a fresh run folder, then check keys on the written copies
     (cheap scans), failing the job on any duplicate or NULL key or orphan reference."""
     root = work_dir(spark, name)
-    written = {}
-    for t, df in s.tables().items():
+    # Planning the tables materialises the shared pinned inputs once, here; the writes are
+    # independent jobs, so they are submitted together and the scheduler overlaps them.
+    tables = s.tables()
+
+    def write(item):
+        t, df = item
         df.write.mode("overwrite").parquet(os.path.join(root, t))
-        written[t] = spark.read.parquet(os.path.join(root, t))
+        return t, spark.read.parquet(os.path.join(root, t))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = dict(pool.map(write, tables.items()))
     star.assert_no_violations(written)
     return written
 
