@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,20 +102,26 @@ def dedupe_and_number_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_star(spark: SparkSession, s: StarBuilder, name: str) -> dict[str, DataFrame]:
     """Write the eight tables into a fresh run folder, then check keys on the written copies
     (cheap scans), failing the job on any duplicate or NULL key or orphan reference."""
-    root = work_dir(spark, name)
-    # Planning the tables materialises the shared pinned inputs once, here; the writes are
-    # independent jobs, so they are submitted together and the scheduler overlaps them.
-    tables = s.tables()
+    # Planning the tables materialises the shared pinned inputs once, here, before the writes.
+    written = _write_parquet_tables(spark, s.tables(), work_dir(spark, name))
+    star.assert_no_violations(written)
+    return written
 
-    def write(item):
-        t, df = item
-        df.write.mode("overwrite").parquet(os.path.join(root, t))
-        return t, spark.read.parquet(os.path.join(root, t))
 
+def _each_table(tables: dict[str, DataFrame], work: Callable[[str, DataFrame], object]) -> dict[str, object]:
+    """Run ``work`` on every table as concurrent Spark jobs (they are independent), so small tables
+    do not leave the cluster idle one after another; results keep the tables' order."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        written = dict(pool.map(write, tables.items()))
-    star.assert_no_violations(written)
-    return written
+        return dict(zip(tables, pool.map(lambda item: work(*item), tables.items())))
+
+
+def _write_parquet_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each table as Parquet under ``root`` and return the written copies."""
+    def write(t: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(os.path.join(root, t))
+        return spark.read.parquet(os.path.join(root, t))
+
+    return _each_table(tables, write)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +183,7 @@ def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     checked for orphans; one row per table with its rows."""
     s = star_builder(spark, data_dir)
     sample = sampling.sample_warehouse(s.tables(), 30.0, 42)
-    root = work_dir(spark, "sample")
-    written = {}
-    for t, df in sample.items():
-        df.write.mode("overwrite").parquet(os.path.join(root, t))
-        written[t] = spark.read.parquet(os.path.join(root, t))
+    written = _write_parquet_tables(spark, sample, work_dir(spark, "sample"))
     star.assert_no_violations(written)
     return spark.createDataFrame([(t, df.count()) for t, df in written.items()], "table_name string, rows bigint")
 
@@ -710,12 +713,12 @@ def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight warehouse tables written as header CSV staging files; rows counted back."""
     tables = star_builder(spark, data_dir).tables()
     root = work_dir(spark, "staging_csv")
-    rows = []
-    for t, df in tables.items():
-        path = os.path.join(root, t)
-        files.sink_csv(df, path)
-        rows.append((t, files.scan_csv(spark, path).count()))
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+    def stage(t: str, df: DataFrame) -> int:
+        files.sink_csv(df, os.path.join(root, t))
+        return files.scan_csv(spark, os.path.join(root, t)).count()
+
+    return spark.createDataFrame(list(_each_table(tables, stage).items()), "table_name string, rows bigint")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
