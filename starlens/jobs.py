@@ -127,7 +127,7 @@ def _write_parquet_tables(spark: SparkSession, tables: dict[str, DataFrame], roo
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole star build, checked for key violations and written; one row per table with its rows."""
     written = _write_star(spark, star_builder(spark, data_dir), "warehouse")
-    rows = [(t, df.count()) for t, df in written.items()]
+    rows = list(_each_table(written, lambda t, df: df.count()).items())
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -185,7 +185,8 @@ def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = sampling.sample_warehouse(s.tables(), 30.0, 42)
     written = _write_parquet_tables(spark, sample, work_dir(spark, "sample"))
     star.assert_no_violations(written)
-    return spark.createDataFrame([(t, df.count()) for t, df in written.items()], "table_name string, rows bigint")
+    return spark.createDataFrame(list(_each_table(written, lambda t, df: df.count()).items()),
+                                 "table_name string, rows bigint")
 
 
 def role_weights(spark: SparkSession, data_dir: str) -> DataFrame:
