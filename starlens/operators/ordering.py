@@ -32,7 +32,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str] | str, id_col: str, start
     """Number rows ``start, start+1, ...`` without gaps in ``order`` (ascending, unique).
 
     Rows are grouped into buckets whose order agrees with ``order`` - by default the first order
-    column divided by ``bucket_width`` (integral keys) or its first three characters (text keys).
+    column divided by ``bucket_width`` (integral keys); other keys go through :func:`_range_numbered`.
     Bucket sizes (one small row per bucket) give each bucket its offset, and ``row_number`` runs
     inside each bucket only.  With unique integral keys a bucket holds at most ``bucket_width``
     rows, so no window ever spans the table, the plan is deterministic without materialising
@@ -41,10 +41,9 @@ def sequential_ids(df: DataFrame, order: Sequence[str] | str, id_col: str, start
     order_cols = [order] if isinstance(order, str) else list(order)
     if bucket_by is None:
         first = df.schema[order_cols[0]].dataType
-        if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            bucket_by = [F.floor(F.col(order_cols[0]) / F.lit(bucket_width))]
-        else:
-            bucket_by = [F.substring(F.col(order_cols[0]), 1, 3)]
+        if not isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            return _range_numbered(df, order_cols, id_col, start)
+        bucket_by = [F.floor(F.col(order_cols[0]) / F.lit(bucket_width))]
     names = [f"_b{i}" for i in range(len(bucket_by))]
     bucketed = df.select("*", *[b.alias(n) for b, n in zip(bucket_by, names)])
     sizes = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
@@ -57,6 +56,29 @@ def sequential_ids(df: DataFrame, order: Sequence[str] | str, id_col: str, start
         *names, "_rn", "_off")
 
 
+def _range_numbered(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int,
+                    slice_rows: int = 1 << 20) -> DataFrame:
+    """Gap-free numbering for keys without a fixed-width bucket (text): range slices of the order.
+
+    A range partitioning (bounds from a sample of the keys) cuts the rows into ordered slices of
+    about ``slice_rows`` each, whatever the keys look like.  Each slice is sorted inside its task
+    and its rows take their position there.  Slices and positions are written once, so the slice
+    of a row cannot change between the count and the numbering; slice sizes then give offsets.
+    """
+    from starlens.session import pin
+
+    slices = max(1, -(-df.count() // slice_rows))
+    ranged = df.repartitionByRange(slices, *order_cols).sortWithinPartitions(*order_cols)
+    placed = pin(ranged.select("*", F.spark_partition_id().alias("_s"),
+                               (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("_pos")))
+    sizes = placed.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per slice: the running sum runs over the slice table, never over the rows.
+    before = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return placed.join(offsets, "_s").withColumn(
+        id_col, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("bigint")).drop("_s", "_pos", "_off")
+
+
 def first_seen_ids(df: DataFrame, key: str, order: str, id_col: str, start: int = 1) -> DataFrame:
     """Number each distinct ``key`` (NULL included) by its first appearance in ``order``.
 

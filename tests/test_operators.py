@@ -23,6 +23,17 @@ def test_sequential_ids_text_order(spark):
     assert [r["v"] for r in out] == sorted(["b", "a", "ab", "Z", "zz", "a0"])
 
 
+def test_text_keys_with_one_hot_prefix_number_in_small_slices(spark):
+    """Most keys share one prefix; slices of 50 rows must still give the sorted, gap-free order."""
+    rng = np.random.default_rng(9)
+    keys = {"hot" + "".join(rng.choice(list("abcxyz019"), 6)) for _ in range(900)}
+    keys |= {"".join(rng.choice(list("ABCmnq"), 4)) for _ in range(100)}
+    df = spark.createDataFrame([(k,) for k in keys], "v string").repartition(7)
+    out = ordering._range_numbered(df, ["v"], "n", start=1, slice_rows=50).orderBy("n").collect()
+    assert [r["v"] for r in out] == sorted(keys)
+    assert [r["n"] for r in out] == list(range(1, len(keys) + 1))
+
+
 def test_first_seen_ids_null_is_a_key(spark):
     df = spark.createDataFrame([(1, "b"), (2, None), (3, "a"), (4, "b"), (5, None)], "o int, k string")
     out = ordering.first_seen_ids(df, "k", "o", "id").orderBy("o").collect()
