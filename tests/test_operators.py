@@ -224,6 +224,13 @@ def test_crosstab_zero_fills(spark):
     assert got == [("F", "fr", 1), ("F", "it", 0), ("M", "fr", 0), ("M", "it", 2)]
 
 
+def test_crosstab_labels_with_dots_and_backticks(spark):
+    df = spark.createDataFrame([("M", "a.b"), ("F", "x`y"), ("M", "x`y"), ("M", "")], "g string, n string")
+    got = sorted(tuple(r) for r in profile.crosstab(df, "g", "n").collect())
+    assert got == [("F", "", 0), ("F", "a.b", 0), ("F", "x`y", 1),
+                   ("M", "", 1), ("M", "a.b", 1), ("M", "x`y", 1)]
+
+
 def test_key_conflicts_lists_sorted_values(spark):
     df = spark.createDataFrame([("k", "b"), ("k", "a"), ("k", "a"), ("j", "x"), ("k", None)], "id string, t string")
     got = [tuple(r) for r in profile.key_conflicts(df, {"id->t": ("id", "t")}).collect()]
