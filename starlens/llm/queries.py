@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import curriculum, exact_duplicates, quality_rules, warc
+from starlens.llm import curriculum, exact_duplicates, quality_rules, sampled_pieces, token_counts, warc
 from starlens.session import pin, work_dir
 
 
@@ -66,3 +66,23 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return curriculum.mix(docs).select("doc_id", m["size"].alias("size"), m["source_size"].alias("source_size"),
                                        m["target"].alias("target"), m["taken"].alias("taken"),
                                        F.try_element_at(m["positions"], F.lit(1)).alias("position")).orderBy("position")
+
+
+def piece_model() -> str:
+    """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def count_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Tokens and pre-tokens of every document."""
+    counts = token_counts.token_counts(spark, "text", model_file or piece_model())
+    return _documents(spark, data_dir).select("doc_id", counts.alias("n")).select("doc_id", "n.*")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it returns the same text."""
+    model_file = model_file or piece_model()
+    pieces = sampled_pieces.sampled_pieces(spark, "text", "doc_id", model_file)
+    encoded = _documents(spark, data_dir).select("doc_id", "text", pieces.alias("pieces"))
+    restored = sampled_pieces.decoded_text(spark, "pieces", model_file).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), restored.alias("restored"))
