@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import curriculum, exact_duplicates, quality_rules, sampled_pieces, token_counts, warc
+from starlens.llm import curriculum, exact_duplicates, near_duplicates, quality_rules, sampled_pieces, token_counts, warc
 from starlens.session import pin, work_dir
 
 
@@ -86,3 +86,8 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_file: str | None = N
     encoded = _documents(spark, data_dir).select("doc_id", "text", pieces.alias("pieces"))
     restored = sampled_pieces.decoded_text(spark, "pieces", model_file).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), restored.alias("restored"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, alone or with others."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id", "class_size", "kept")

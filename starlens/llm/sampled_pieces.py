@@ -100,7 +100,7 @@ def decode_ids(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(lengths)]].astype(np.int32)
     # The surfaces lie one after another in memory, so a text is the stretch between its first and last piece.
     joined = pa.BinaryArray.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(ends), flat.buffers()[2]])
-    return pc.if_else(pc.is_valid(pieces), pc.binary_slice(joined, 1), None)
+    return pc.if_else(pc.is_valid(pieces), pc.utf8_slice_codeunits(joined.cast(pa.string()), 1), None)
 
 
 def decoded_text(spark: SparkSession, pieces: Column | str, model_file: str) -> Column:
@@ -108,7 +108,7 @@ def decoded_text(spark: SparkSession, pieces: Column | str, model_file: str) ->
     shared = spark.sparkContext.broadcast(Vocabulary.load(model_file))
 
     def work(pieces: pa.Array) -> pa.Array:
-        return decode_ids(pieces, shared.value).cast(pa.string())
+        return decode_ids(pieces, shared.value)
 
     work.__annotations__ = {"pieces": pa.Array, "return": pa.Array}
     return F.arrow_udf(work, "string")(pieces)
