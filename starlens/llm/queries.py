@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import curriculum, exact_duplicates, near_duplicates, quality_rules, sampled_pieces, token_counts, warc
+from starlens.llm import (
+    curriculum, exact_duplicates, licences, near_duplicates, quality_rules, resampling, sampled_pieces, token_counts, warc,
+    word_languages,
+)
 from starlens.session import pin, work_dir
 
 
@@ -91,3 +94,27 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_file: str | None = N
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, alone or with others."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id", "class_size", "kept")
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences and licence notices in every document."""
+    return licences.scan_licences(_documents(spark, data_dir), licences.known_digests(spark))
+
+
+def select_like_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw documents that resemble those labelled good, as many as the labels say are good."""
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select(
+        F.col("doc_id").alias("_labelled"), (F.col("quality") == 1).alias("good"))
+    labels = labels.groupBy("_labelled").agg(F.min("good").alias("good"))
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
+    docs = _documents(spark, data_dir).join(labels, F.col("doc_id") == F.col("_labelled"), "left")
+    return resampling.resample(docs, "good", 1.0 if share is None else share)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the rest are held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    field = word_languages.fit(word_languages.training_sample(docs.where(~F.col("held_out")), "text", "lang"))
+    found = docs.select("doc_id", "held_out", word_languages.languages_of("text", field).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
