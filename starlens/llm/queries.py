@@ -103,12 +103,9 @@ def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_like_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw documents that resemble those labelled good, as many as the labels say are good."""
-    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select(
-        F.col("doc_id").alias("_labelled"), (F.col("quality") == 1).alias("good"))
-    labels = labels.groupBy("_labelled").agg(F.min("good").alias("good"))
-    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    docs = _documents(spark, data_dir).join(labels, F.col("doc_id") == F.col("_labelled"), "left")
-    return resampling.resample(docs, "good", 1.0 if share is None else share)
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    return resampling.resample(_documents(spark, data_dir), labels.where("quality = 1"), 1.0 if share is None else share)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from starlens.operators.ordering import sequential_ids
 from starlens.session import pin
 
 BUCKETS = 10_000
+#: Target documents that the target model is fitted on at most.
+MAX_TARGETS = 20_000
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +80,16 @@ def log_importance(text: Column | str, counts: np.ndarray) -> Column:
     return F.arrow_udf(work, T.DoubleType())(text)
 
 
-def resample(docs: DataFrame, target_col: str, share: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text",
+             max_targets: int = MAX_TARGETS) -> DataFrame:
     """Draw ``share`` of the documents: ``doc_id``, ``log_importance``, ``draw_key`` and ``kept`` for each.
 
-    ``target_col`` is true for documents of the target set.
+    ``targets`` has the ids (``doc_id``) of target documents. Up to ``max_targets`` of them, chosen by hash, are marked in the
+    corpus through a broadcast of that bounded size, so texts are never shuffled.
     """
-    counts = bucket_counts(docs, text_col, target_col)
+    chosen = targets.select(F.col("doc_id").alias("_target")).distinct().orderBy(F.xxhash64("_target"), "_target").limit(max_targets)
+    marked = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_target"), "left")
+    counts = bucket_counts(marked.withColumn("_is_target", F.col("_target").isNotNull()), text_col, "_is_target")
     chance = (F.pmod(F.xxhash64(F.lit("draw"), F.col(id_col)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = docs.select(F.col(id_col).alias("doc_id"), log_importance(text_col, counts).alias("log_importance"),
                          (-F.log(-F.log(chance))).alias("noise"))
