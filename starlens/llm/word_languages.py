@@ -32,8 +32,8 @@ UNKNOWN = "und"
 
 #: Size of the table of hashed features.
 TABLE = 1 << 17
-#: Longer slices let more texts advance together.
-_SLICE_BYTES = 16 << 20
+#: Longer slices let more texts advance together but take more memory.
+_SLICE_BYTES = 4 << 20
 _RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64()),
                      ("spans", pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))])
 
