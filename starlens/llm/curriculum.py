@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starlens.llm.text_arrays import word_count
 from starlens.session import pin
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 #: Weight at the start and the end of training, dealt to the sources in order. The integrals are 3, 1 and 2.
 SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))

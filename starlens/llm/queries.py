@@ -33,7 +33,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                              name(F.col("original")).alias("refers_to"))
     folder = work_dir(spark, "archives")
     archives = pin(warc.write_archives(records, f"{folder}/streams"))
-    seekable = pin(warc.normalise_archives(archives.repartition("archive"), f"{folder}/records"))
+    seekable = pin(warc.normalise_archives(archives, f"{folder}/records"))
     read = warc.read_records(warc.read_index(seekable), with_payload=False)
     page = lambda c: F.try_to_number(F.substring_index(c, ":", -1), F.lit("S9999999999999999999")).cast("bigint")
     return read.select(page("record_id").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"),

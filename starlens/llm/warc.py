@@ -186,7 +186,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 new, index = normalise_archive(archive, folder)
                 yield pa.RecordBatch.from_pydict({"archive": [new], "index": [index]})
 
-    return archives.select("archive").mapInArrow(work, "archive string, index string")
+    tasks = max(1, archives.count())
+    return archives.select("archive").repartition(tasks).mapInArrow(work, "archive string, index string")
 
 
 def read_index(normalised: DataFrame) -> DataFrame:
@@ -255,5 +256,7 @@ def read_records(index: DataFrame, with_payload: bool = True, split_bytes: int =
         if file:
             file.close()
 
-    runs = index.repartition("archive", F.floor(F.col("offset") / split_bytes)).sortWithinPartitions("archive", "offset")
+    # A given number of partitions stays as it is; index rows alone look too small to be worth more than one task.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = index.repartition(tasks, "archive", F.floor(F.col("offset") / split_bytes)).sortWithinPartitions("archive", "offset")
     return runs.select("archive", "offset", "length").mapInArrow(work, RECORD_COLUMNS)
