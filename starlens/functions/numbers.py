@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Wide enough for any bigint, with room for a fraction.
+EXACT = "decimal(38,18)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -13,16 +16,16 @@ def _col(c) -> Column:
 def safe_long(c) -> Column:
     """Text read as a decimal number and truncated toward zero; NULL, empty, NaN or junk gives 0.
 
-    ``'12.7' -> 12``, ``'-12.7' -> -12``, ``'2019.0' -> 2019``, ``'1.5e3' -> 1500``.  Going through
-    ``double`` first accepts decimal and exponent forms; the cast to ``bigint`` truncates and turns
-    NaN and out-of-range values into NULL.
+    ``'12.7' -> 12``, ``'-12.7' -> -12``, ``'2019.0' -> 2019``, ``'1.5e3' -> 1500``.  Going through an exact
+    decimal accepts decimal and exponent forms, keeps every digit, and refuses ``'12d'`` and ``'0x1p3'``, which a
+    double would read.  The cast to ``bigint`` truncates; values out of range give NULL.
     """
-    return F.coalesce(_col(c).try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(_col(c).try_cast(EXACT).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def safe_int(c) -> Column:
     """As :func:`safe_long`, as a 32-bit integer (values beyond its range give 0)."""
-    return F.coalesce(_col(c).try_cast("double").try_cast("int"), F.lit(0))
+    return F.coalesce(_col(c).try_cast(EXACT).try_cast("int"), F.lit(0))
 
 
 def safe_double(c) -> Column:
@@ -37,6 +40,5 @@ def text_to_double(c) -> Column:
 
 def is_junk_number(c) -> Column:
     """True when the text is present but does not read as a finite number."""
-    parsed = _col(c).try_cast("double")
     blank = _col(c).isNull() | (F.trim(_col(c)) == "")
-    return ~blank & (parsed.isNull() | F.isnan(parsed))
+    return ~blank & _col(c).try_cast(EXACT).isNull()

@@ -3,15 +3,13 @@
 The name key used to match artist spellings is: curly quotes and backtick to
 an apostrophe, dots and hyphens to spaces, compatibility decomposition with
 combining marks removed, white space collapsed and trimmed, lowercase; empty
-input gives NULL.  ASCII names (almost all of them) are keyed with JVM-side
-expressions; only the distinct names holding other characters go through one
-vectorised Python function, because Spark has no Unicode normaliser built in.
+input gives NULL.  Spark has no Unicode normaliser built in, so the distinct
+names with other than ASCII characters pass one vectorised Python function.
 """
 
 from __future__ import annotations
 
 import sys
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,43 +21,27 @@ from pyspark.sql import types as T
 APOSTROPHES = "’‘`"
 # Characters that become a space before white space is collapsed.
 SPACERS = ".-"
-# White space as Python's str.split() sees it in ASCII.
-_ASCII_SPACE = "[\\t\\n\\x0B\\f\\r \\x1C-\\x1F]+"
+# White space of any script, and the control characters that separate records.
+_SPACE = "[\\s\\x1C-\\x1F\\x85\\p{Z}]+"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def python_name_key(name):
-    """Reference implementation of the name key for one string (used on non-ASCII names)."""
-    if name is None or name == "":
-        return None
-    for ch in APOSTROPHES:
-        name = name.replace(ch, "'")
-    for ch in SPACERS:
-        name = name.replace(ch, " ")
-    name = unicodedata.normalize("NFKD", name)
-    name = "".join(c for c in name if not unicodedata.combining(c))
-    return " ".join(name.split()).lower()
-
-
 # Ship this module's Python code with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @F.pandas_udf(T.StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(python_name_key)
+def _decomposed(names: pd.Series) -> pd.Series:
+    """Letters apart from their marks, and compatibility forms as plain letters."""
+    return names.str.normalize("NFKD")
 
 
-def ascii_name_key(c) -> Column:
-    """Name key for ASCII text, fully JVM-side."""
-    s = F.translate(_col(c), "`", "'")
-    s = F.translate(s, SPACERS, "  ")
-    s = F.trim(F.regexp_replace(s, _ASCII_SPACE, " "))
-    s = F.lower(s)
-    return F.when(_col(c).isNull() | (_col(c) == ""), F.lit(None).cast("string")).otherwise(s)
+def _key_of(decomposed: Column) -> Column:
+    """Marks removed, white space collapsed and trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(decomposed, "\\p{M}+", ""), _SPACE, " ")))
 
 
 def is_ascii(c) -> Column:
@@ -67,15 +49,17 @@ def is_ascii(c) -> Column:
 
 
 def name_keys(names: DataFrame, raw_col: str, key_col: str = "name_key") -> DataFrame:
-    """Add ``key_col`` to a frame of names; the Python path only sees rows with non-ASCII text.
+    """Add ``key_col``, the name key of ``raw_col``, to a frame.
 
-    Intended for a frame of *distinct* names, so the work is proportional to the
-    vocabulary of names, not to the number of records.
+    All of it is Spark expressions but for the Unicode decomposition, which sees each distinct non-ASCII name once.
     """
-    ascii_part = names.filter(is_ascii(raw_col) | F.col(raw_col).isNull()).withColumn(
-        key_col, ascii_name_key(raw_col))
-    other_part = names.filter(~is_ascii(raw_col)).withColumn(key_col, _name_key_udf(F.col(raw_col)))
-    return ascii_part.unionByName(other_part)
+    plain = F.translate(F.translate(F.col(raw_col), APOSTROPHES, "'" * len(APOSTROPHES)), SPACERS, " " * len(SPACERS))
+    simple = is_ascii(raw_col) | F.col(raw_col).isNull()
+    done = names.filter(simple).withColumn(key_col, F.when(F.col(raw_col) != "", _key_of(plain)))
+    keys = names.filter(~simple).select(F.col(raw_col).alias("_raw")).distinct().withColumn(
+        key_col, _key_of(_decomposed(F.translate(F.translate("_raw", APOSTROPHES, "'" * len(APOSTROPHES)), SPACERS, " " * len(SPACERS)))))
+    other = names.filter(~simple).drop(key_col).join(keys, F.col(raw_col) == F.col("_raw")).drop("_raw")
+    return done.unionByName(other)
 
 
 def clean_text(c) -> Column:

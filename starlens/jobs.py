@@ -23,7 +23,7 @@ from starlens.functions import bands, dates, numbers, text
 from starlens.operators import cluster, enrich, impute, profile, sampling, staging
 from starlens.plans import careers, cube, reports, star
 from starlens.plans.star import StarBuilder
-from starlens.session import work_dir
+from starlens.session import pin, work_dir
 from starlens.sources import files, warehouse
 from starlens.sources.tables import AUDIO_FEATURES, TRACK_DOUBLES, RawTables
 from starlens.streaming import ingest
@@ -85,14 +85,18 @@ def ingest_artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("latitude_value").alias("latitude"), F.col("longitude_value").alias("longitude"))
 
 
+def _with_album_ids(tracks: DataFrame) -> DataFrame:
+    """Number albums by their first track."""
+    from starlens.operators.ordering import first_seen_ids
+    albums = first_seen_ids(tracks, "album_name", "rec_no", "_album_no")
+    return albums.withColumn("album_id", F.format_string("AL%06d", F.col("_album_no"))).drop("_album_no")
+
+
 def dedupe_and_number_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """First record per exact title and primary artist, gap-free track ids, first-seen album ids."""
     kept = star_builder(spark, data_dir).kept
-    from starlens.operators.ordering import first_seen_ids
-    albums = first_seen_ids(kept.select("rec_no", "track_id", "id", "title", "primary_artist", "album_name"),
-                            "album_name", "rec_no", "_album_no")
-    out = albums.select("rec_no", "track_id", F.col("id").alias("original_id"), "title", "primary_artist",
-                        "album_name", F.format_string("AL%06d", F.col("_album_no")).alias("album_id"))
+    out = _with_album_ids(kept.select("rec_no", "track_id", F.col("id").alias("original_id"), "title", "primary_artist",
+                                      "album_name"))
     path = os.path.join(work_dir(spark, "dedupe"), "tracks")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -395,7 +399,7 @@ def mood_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's tables in one long frame (table_name, label, sublabel, value)."""
     s, f = _fact(spark, data_dir)
-    return cube.dashboard_long(cube.dashboard_tables(f, s.dim_track, s.dim_artist_full, s.dim_sound))
+    return cube.dashboard_long(cube.dashboard_tables(f, s.dim_track, s.dim_artist_full, s.kept))
 
 
 # ---- profiling -----------------------------------------------------------------------------------
@@ -497,7 +501,7 @@ def featured_names_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = raw.tracks_raw.select("rec_no", F.lit(-1).alias("pos"), F.trim("primary_artist").alias("nm"))
     feats = raw.tracks_raw.select("rec_no", F.posexplode(text.split_names("featured_artists")).alias("pos", "nm"))
     names = primary.unionByName(feats).filter(F.col("nm").isNotNull() & (F.col("nm") != ""))
-    keyed = star.with_name_key(names, "nm", "name_key")
+    keyed = text.name_keys(names, "nm", "name_key")
     records = text.name_keys(raw.artists_raw.select("name").filter(F.col("name").isNotNull()).distinct(), "name")
     unmatched = keyed.join(records.select("name_key").filter(F.col("name_key").isNotNull()).distinct(),
                            "name_key", "left_anti")
@@ -661,10 +665,12 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster.cluster_profile(scaled, pred, "rec_no")
 
 
-def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track with the mood name of its cluster (NULL when incomplete)."""
+def label_clusters(spark: SparkSession, data_dir: str, labels: dict[int, str] | None = None) -> DataFrame:
+    """Every track with the mood name that ``labels`` gives its cluster (NULL when incomplete).
+
+    What a cluster sounds like is for its reader to say; without ``labels`` the names are the cluster numbers."""
     _, pred = _clusters(spark, data_dir)
-    return cluster.label_clusters(_raw(spark, data_dir).tracks_raw, pred, "rec_no")
+    return cluster.label_clusters(_raw(spark, data_dir).tracks_raw, pred, "rec_no", labels or cluster.numbered_labels(6))
 
 
 def percent_sample(spark: SparkSession, data_dir: str, percent: float = 30.0, seed: int = 42) -> DataFrame:
@@ -687,9 +693,9 @@ def export_stage_json(spark: SparkSession, data_dir: str) -> DataFrame:
     verified by reading them back."""
     from starlens.sources.tables import TRACKS_RAW
     kept = star_builder(spark, data_dir).kept.select(*TRACKS_RAW.fieldNames(), "track_id")
+    kept = pin(_with_album_ids(kept))
     path = os.path.join(work_dir(spark, "stage_json"), "tracks")
     files.sink_json(kept, path)
-    files.sink_json(kept, path)
     back = files.scan_json(spark, path, kept.schema)
     diff = back.exceptAll(kept).limit(1).count() + kept.exceptAll(back).limit(1).count()
     if diff:
@@ -764,7 +770,7 @@ def streams_by_scrape_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- whole run --------------------------------------------------------------------------------------
-def build_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_report(spark: SparkSession, data_dir: str, labels: dict[int, str] | None = None) -> DataFrame:
     """Whole run: impute and cluster tracks, repair artists, build and load the star from them, and
     write the seven reports; one row per written output with its rows."""
     raw = _raw(spark, data_dir)
@@ -772,8 +778,9 @@ def build_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     imputed = impute.impute_group_mean(raw.tracks_raw, "primary_artist").drop("filled")
     scaled = cluster.minmax_scale(imputed, "rec_no").cache()
     pred, _ = cluster.cluster_moods(scaled, "rec_no", 6, seeds=range(42, 46))
-    moods = cluster.label_clusters(imputed, pred, "rec_no")
-    tracks = imputed.join(moods, "rec_no", "left").withColumn("mood_tag", F.coalesce("mood", "mood_tag")).drop("mood")
+    moods = cluster.label_clusters(imputed, pred, "rec_no", labels or cluster.numbered_labels(6))
+    # A track without a cluster has no mood: its earlier tag belongs to another vocabulary.
+    tracks = imputed.join(moods, "rec_no", "left").withColumn("mood_tag", F.col("mood")).drop("mood")
     tracks_path = os.path.join(root, "tracks")
     tracks.write.parquet(tracks_path)
     artists_path = os.path.join(root, "artists")

@@ -208,7 +208,9 @@ def mood_yoy(fact: DataFrame, years: DataFrame, include_undated: bool = False) -
 def dashboard_tables(fact: DataFrame, tracks: DataFrame, artists: DataFrame, sounds: DataFrame,
                      top_n: int = 10) -> dict[str, DataFrame]:
     """Tables behind the dashboard: top tracks and main artists by streams, yearly trend, mood
-    shares, correlations of the audio features, and artists by country and region."""
+    shares, correlations of the audio features, and artists by country and region.
+
+    ``sounds`` has the features as measured: a track that lacks one is left out of that feature's correlations."""
     from starlens.sources.tables import AUDIO_FEATURES
 
     top_tracks = (fact.join(tracks.select("track_id", "title"), "track_id")

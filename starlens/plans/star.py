@@ -41,14 +41,6 @@ def track_id_text(n) -> "F.Column":
     return F.format_string("TR%06d", n)
 
 
-def with_name_key(df: DataFrame, raw_col: str, key_col: str) -> DataFrame:
-    """Add the name key of ``raw_col``; Python only runs on rows with non-ASCII text."""
-    plain = df.filter(text.is_ascii(raw_col) | F.col(raw_col).isNull()).withColumn(key_col,
-                                                                                   text.ascii_name_key(raw_col))
-    other = df.filter(~text.is_ascii(raw_col)).withColumn(key_col, text._name_key_udf(F.col(raw_col)))
-    return plain.unionByName(other)
-
-
 def dedupe_and_number(tracks_raw: DataFrame) -> DataFrame:
     """First record per exact (title, primary_artist) by ``rec_no``, numbered 1..n as ``track_no``."""
     kept = ordering.dedupe_keep_first(tracks_raw, ["title", "primary_artist"], "rec_no")
@@ -89,7 +81,7 @@ class StarBuilder:
     def named_records(self) -> DataFrame:
         """Artist records with a non-empty name, with their name key."""
         named = self.artists_raw.filter(F.col("name").isNotNull() & (F.col("name") != ""))
-        return with_name_key(named, "name", "name_key")
+        return text.name_keys(named, "name", "name_key")
 
     @cached_property
     def record_owner_by_name(self) -> DataFrame:
@@ -102,7 +94,7 @@ class StarBuilder:
         """(track_no, track_id, pos, feat_name, name_key): split featured names of kept tracks."""
         exploded = self.kept.select("track_no", "track_id", F.posexplode(text.split_names("featured_artists"))
                                     .alias("pos", "feat_name"))
-        return with_name_key(exploded, "feat_name", "name_key")
+        return text.name_keys(exploded, "feat_name", "name_key")
 
     @cached_property
     def artist_ids(self) -> DataFrame:
@@ -179,7 +171,7 @@ class StarBuilder:
         k = self.kept
         by_id = k.join(self.id_map.withColumnRenamed("artist_id", "_by_id"),
                        k["id_artist"] == F.col("id_author"), "left").drop("id_author")
-        keyed = with_name_key(by_id, "primary_artist", "_pkey")
+        keyed = text.name_keys(by_id, "primary_artist", "_pkey")
         first_by_key = self.dim_artist_full.groupBy("name_key").agg(F.min("artist_id").alias("_by_name"))
         resolved = keyed.join(first_by_key, keyed["_pkey"] == first_by_key["name_key"], "left")
         out = resolved.withColumn("main_artist_id", F.coalesce("_by_id", "_by_name"))

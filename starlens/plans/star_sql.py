@@ -399,7 +399,7 @@ SELECT f.main_artist_id, a.name, min(f.date_id) AS first_date_id, max(f.date_id)
        min(f.year) AS first_year, max(f.year) AS last_year, max(f.year) - min(f.year) + 1 AS active_years,
        count(*) AS dated_tracks, CAST(sum(f.streams_1month) AS BIGINT) AS streams
 FROM fact f JOIN dim_artist_full a ON a.artist_id = f.main_artist_id
-WHERE f.date_id <> 0 GROUP BY f.main_artist_id, a.name
+WHERE f.year <> 0 GROUP BY f.main_artist_id, a.name
 """
 
 MOOD_TRANSITION_SQL = STAR_SQL + """
@@ -407,7 +407,7 @@ MOOD_TRANSITION_SQL = STAR_SQL + """
   SELECT mood,
          lead(mood) OVER (PARTITION BY main_artist_id ORDER BY date_id, fact_id) AS next_mood,
          lead(fact_id) OVER (PARTITION BY main_artist_id ORDER BY date_id, fact_id) AS next_fact
-  FROM fact WHERE date_id <> 0 AND main_artist_id IS NOT NULL)
+  FROM fact WHERE year <> 0 AND main_artist_id IS NOT NULL)
 SELECT mood, next_mood, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY mood) AS share
 FROM pairs WHERE next_fact IS NOT NULL GROUP BY mood, next_mood

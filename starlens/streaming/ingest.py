@@ -106,11 +106,15 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of raw table ``name`` in ``folder`` (new files are picked up)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A stream over raw table ``<folder>/<name>.parquet``, a single file or a folder whose new files are picked up."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = f"{folder}/{name}.parquet"
+    fs, p = _fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 # ---- deduplicating track ingest ----------------------------------------------------------------

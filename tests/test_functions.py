@@ -20,7 +20,6 @@ def one(spark, expr, value, dtype="string"):
 def test_name_key(spark, raw, key):
     df = spark.createDataFrame([(raw,)], "n string")
     assert text.name_keys(df, "n").first()["name_key"] == key
-    assert text.python_name_key(raw) == key
 
 
 @pytest.mark.parametrize("raw,value", [(" x ", "x"), (" None ", None), ("none", "none"), ("", None), (None, None)])
@@ -108,3 +107,9 @@ def test_report_numbers_have_no_exponent(spark, value, text_form):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert decimal_comma(df).first()["x"] == text_form
+
+
+@pytest.mark.parametrize("raw,value", [("12d", 0), ("12f", 0), ("0x1p3", 0), ("1.2345e+05", 123450), (" 7 ", 7), ("NaN", 0),
+                                       ("9007199254740993", 9007199254740993), ("-12.7", -12), ("1e40", 0)])
+def test_numbers_are_read_exactly(spark, raw, value):
+    assert one(spark, numbers.safe_long, raw) == value

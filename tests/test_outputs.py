@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pytest
 
 from conftest import duck_rows
 from starlens import jobs
 from starlens.operators import enrich
+from starlens.sources import files
 from starlens.sources.tables import read_table
 from starlens.plans import star_sql
 
@@ -110,3 +112,15 @@ def test_whole_run_loads_every_table_and_writes_every_report(spark, folder):
     # Imputing and clustering change feature values and moods, never which records are kept.
     assert got["table:fact_streams"] == kept and got["table:dim_sound"] == kept and got["table:dim_track"] == kept
     assert all(n > 0 for n in got.values())
+
+
+def test_written_fields_keep_their_text(spark):
+    """Made-up names with separators, quotes, outer spaces and line breaks."""
+    rows = [(1, " lead "), (2, ""), (3, None), (4, 'a;"b"'), (5, "two\nlines"), (6, "c,d")]
+    df = spark.createDataFrame(rows, "n int, name string").coalesce(1)
+    folder = tempfile.mkdtemp(prefix="text-out-")
+    files.sink_csv(df, f"{folder}/staged")
+    assert sorted(tuple(r) for r in files.scan_csv(spark, f"{folder}/staged", df.schema).collect()) == rows
+    files.sink_report(df, f"{folder}/report", "semicolon", order_by=["n"])
+    lines = [r.value for r in spark.read.text(f"{folder}/report").collect()]
+    assert lines == ["n;name", "1; lead ", "2;", "3;", '4;a;"b"', "5;two lines", "6;c,d"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,21 +12,44 @@ from starlens.sources.tables import TRACKS_RAW, read_table
 from starlens.streaming import ingest
 
 
+def table_folder() -> str:
+    """A data folder whose tracks table is an empty folder of Parquet files."""
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    os.makedirs(os.path.join(src, "tracks_raw.parquet"))
+    return src
+
+
+def test_file_and_folder_tables_give_the_same_stream(spark, sf001):
+    raw = read_table(spark, sf001, "tracks_raw")
+    folder, single = tempfile.mkdtemp(prefix="stream-folder-"), tempfile.mkdtemp(prefix="stream-single-")
+    raw.repartition(3).write.parquet(os.path.join(folder, "tracks_raw.parquet"))
+    raw.limit(5).write.parquet(os.path.join(folder, "tracks_raw_old.parquet"))
+    shutil.copy(os.path.join(sf001, "tracks_raw.parquet"), single)
+    shutil.copy(os.path.join(sf001, "tracks_raw.parquet"), os.path.join(single, "tracks_raw_old.parquet"))
+    days = []
+    for src in (folder, single):
+        stream = ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW)
+        result = ingest.daily_totals(stream, tempfile.mkdtemp(prefix="stream-out-"))
+        days.append(sorted(tuple(r) for r in result().collect()))
+    assert days[0] == days[1]
+    assert sum(r[1] for r in days[0]) == raw.count()
+
+
 def test_ingest_restart_equals_batch(spark, sf001):
     raw = read_table(spark, sf001, "tracks_raw")
-    src = tempfile.mkdtemp(prefix="stream-src-")
+    src = table_folder()
     out = tempfile.mkdtemp(prefix="stream-out-")
     # Late half first: the file order is not the record order.
     raw.filter(F.col("rec_no") >= 1200).coalesce(1).write.parquet(os.path.join(src, "a"))
     part = [f for f in os.listdir(os.path.join(src, "a")) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(src, "a", part), os.path.join(src, "tracks_raw_1.parquet"))
+    os.rename(os.path.join(src, "a", part), os.path.join(src, "tracks_raw.parquet", "1.parquet"))
     result = ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW), out)
     first = result().count()
     # Then the early half plus a repeat of rows already delivered.
     raw.filter((F.col("rec_no") < 1200) | (F.col("rec_no") % 97 == 0)).coalesce(1).write.parquet(
         os.path.join(src, "b"))
     part = [f for f in os.listdir(os.path.join(src, "b")) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(src, "b", part), os.path.join(src, "tracks_raw_2.parquet"))
+    os.rename(os.path.join(src, "b", part), os.path.join(src, "tracks_raw.parquet", "2.parquet"))
     ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW), out)
     ingest.ingest_tracks(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW), out)
     final = {r["id"]: r["rec_no"] for r in result().collect()}
@@ -37,12 +61,12 @@ def test_ingest_restart_equals_batch(spark, sf001):
 
 def test_daily_totals_count_late_rows_in_their_day(spark, sf001):
     raw = read_table(spark, sf001, "tracks_raw")
-    src = tempfile.mkdtemp(prefix="stream-src-")
+    src = table_folder()
     out = tempfile.mkdtemp(prefix="stream-out-")
     for i, cond in enumerate([F.col("rec_no") % 2 == 0, F.col("rec_no") % 2 == 1]):
         raw.filter(cond).coalesce(1).write.parquet(os.path.join(src, str(i)))
         part = [f for f in os.listdir(os.path.join(src, str(i))) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(src, str(i), part), os.path.join(src, f"tracks_raw_{i}.parquet"))
+        os.rename(os.path.join(src, str(i), part), os.path.join(src, "tracks_raw.parquet", f"{i}.parquet"))
         result = ingest.daily_totals(ingest.stream_table(spark, src, "tracks_raw", TRACKS_RAW, 1), out)
     got = {r["day"]: (r["records"], r["distinct_ids"]) for r in result().collect()}
     want = {r["d"]: (r["n"], r["k"]) for r in raw.groupBy(F.to_date("scraped_at").alias("d")).agg(
@@ -65,14 +89,14 @@ def test_unfinished_batches_are_ignored_and_replays_replace(spark):
 def _drop_file(df, src, name):
     df.coalesce(1).write.parquet(os.path.join(src, name))
     part = [f for f in os.listdir(os.path.join(src, name)) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(src, name, part), os.path.join(src, f"tracks_raw_{name}.parquet"))
+    os.rename(os.path.join(src, name, part), os.path.join(src, "tracks_raw.parquet", f"{name}.parquet"))
 
 
 def test_compaction_keeps_answers_and_shrinks_reads(spark, sf001):
     """Compacting after every run must give the same upserts and day totals as the batch answer,
     while a reader only opens the base and the batches after it."""
     raw = read_table(spark, sf001, "tracks_raw")
-    src = tempfile.mkdtemp(prefix="stream-src-")
+    src = table_folder()
     out = tempfile.mkdtemp(prefix="stream-out-")
     days_out = tempfile.mkdtemp(prefix="stream-days-")
     for i in range(3):
