@@ -68,7 +68,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     m = F.col("_mix")
     return curriculum.mix(docs).select("doc_id", m["size"].alias("size"), m["source_size"].alias("source_size"),
                                        m["target"].alias("target"), m["taken"].alias("taken"),
-                                       F.try_element_at(m["positions"], F.lit(1)).alias("position")).orderBy("position")
+                                       F.try_element_at(m["positions"], F.lit(1)).alias("position")).orderBy("position", "doc_id")
 
 
 def piece_model() -> str:
