@@ -92,8 +92,3 @@ def render_list(c) -> Column:
 
     body = F.array_join(F.transform(F.coalesce(_col(c), F.array().cast("array<string>")), quote), ", ")
     return F.concat(F.lit("["), body, F.lit("]"))
-
-
-def blank_to_null(c) -> Column:
-    """NULL when the text is NULL or only white space, else the text unchanged."""
-    return F.when(F.trim(_col(c)) == "", F.lit(None).cast("string")).otherwise(_col(c))

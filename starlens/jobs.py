@@ -470,10 +470,11 @@ def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     error of at most 1/10000 of the artist's rows.
     """
     t = _raw(spark, data_dir).tracks_raw.filter(F.col("primary_artist").isNotNull())
-    g = t.groupBy("primary_artist").agg(
-        F.count_distinct("id").alias("approx_tracks"),
+    # In one aggregation with the distinct count, Spark would build and move a sketch for each (artist, id).
+    tracks = t.groupBy("primary_artist").agg(F.count_distinct("id").alias("approx_tracks"))
+    sketches = t.groupBy("primary_artist").agg(
         F.percentile_approx(numbers.safe_long("streams_1month"), [0.5, 0.9], 10000).alias("_p"))
-    return g.select("primary_artist", "approx_tracks", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
+    return tracks.join(sketches, "primary_artist").select("primary_artist", "approx_tracks", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:

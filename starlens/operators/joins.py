@@ -1,5 +1,5 @@
-"""Join shapes of the dataflows: strict and redirecting lookups, NULL-safe merge joins,
-semi/anti joins, totals joins and positional pairing."""
+"""Join shapes of the dataflows: strict and redirecting lookups, NULL-safe merge joins
+and positional pairing."""
 
 from __future__ import annotations
 
@@ -43,19 +43,6 @@ def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(other.select(*keys), list(keys), "left_semi")
-
-
-def anti_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(other.select(*keys), list(keys), "left_anti")
-
-
-def left_join_totals(rows: DataFrame, totals: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Left join to an aggregate keyed by ``key``; a missing match gives 0 for each measure."""
-    return rows.join(totals, key, "left").fillna(0, subset=list(measures))
-
-
 def positional_join(left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str],
                     id_prefix: str = "TR") -> DataFrame:
     """Pair row i of ``left`` with row i of ``right`` (each in its own order), stopping at the

@@ -1,5 +1,4 @@
-"""Small relational building blocks of the dataflows: conditional split, NULL filters,
-top-k and unions with missing columns."""
+"""Conditional split of rows into branches."""
 
 from __future__ import annotations
 
@@ -22,30 +21,3 @@ def conditional_split(df: DataFrame, branches: Sequence[tuple[str, Column]], def
     tagged = df.withColumn(tag, expr.otherwise(F.lit(default)) if expr is not None else F.lit(default))
     names = [n for n, _ in branches] + [default]
     return {n: tagged.filter(F.col(tag) == n).drop(tag) for n in names}
-
-
-def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any of ``columns``."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return df.filter(cond)
-
-
-def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with every one of ``columns`` present."""
-    return df.dropna(subset=list(columns))
-
-
-def sort_limit(df: DataFrame, keys: Sequence[Column], n: int | None = None) -> DataFrame:
-    """Mixed-direction sort, optionally the first ``n`` rows (a top-k, planned without a full sort)."""
-    out = df.orderBy(*keys)
-    return out.limit(n) if n is not None else out
-
-
-def union_rows(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Append rows by column name; columns missing on one side are NULL."""
-    out = first
-    for o in others:
-        out = out.unionByName(o, allowMissingColumns=True)
-    return out

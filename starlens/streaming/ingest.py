@@ -50,11 +50,6 @@ BATCH_PREFIX = "batch_id="
 BASE_PREFIX = "compacted_upto="
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batch folders (``batch_id=N``) under ``root`` whose write finished, by batch id."""
-    return [path for _, path in _finished(spark, root, BATCH_PREFIX)]
-
-
 def live_paths(spark: SparkSession, root: str) -> list[str]:
     """The folders that hold the current rows: the newest compacted base (``compacted_upto=N``)
     and every finished batch after it."""
@@ -222,5 +217,3 @@ def latest_stats_stream(stream: DataFrame, out_root: str, compact_after: int = 1
                            T.StructField("comment_count", T.LongType())])
     compact(spark, root, schema, keep_latest_by_video, compact_after)
     return lambda: keep_latest_by_video(read_batches(spark, root, schema))
-
-

@@ -273,3 +273,22 @@ def test_sample_warehouse_has_no_orphans(spark, sf001):
     assert 0 < n_fact < s.fact_streams.count()
 
 
+
+
+def test_trend_flags_are_exact_for_the_largest_stream_counts(spark):
+    groups = {"a": [9 * 10**18, 9 * 10**18 - 1, 9 * 10**18, 5], "b": [9 * 10**18, 0, 0, 0, 1], "c": [1, 3], "d": [10**10, 10**10 + 1, 0, 7],
+              "e": [4, 4, 4], None: [2**63 - 1, 10**10 - 1, 3]}
+    rows, wanted = [], {}
+    for artist, streams in groups.items():
+        n, total, squares = len(streams), sum(streams), sum(x * x for x in streams)
+        for x in streams:
+            dev = n * x - total
+            beyond = dev * dev > n * squares - total * total
+            wanted[len(rows)] = (dev > 0 and beyond, dev < 0 and beyond)
+            rows.append((len(rows), f"t{len(rows)}", artist, x))
+    fact = spark.createDataFrame(rows, "fact_id bigint, track_id string, main_artist_id string, streams_1month bigint")
+    assert {r["fact_id"]: (r["trend"], r["flop"]) for r in reports.track_flags(fact, 4.0).collect()} == wanted
+
+
+def test_crosstab_of_no_rows_is_empty(spark):
+    assert profile.crosstab(spark.createDataFrame([], "a string, b string"), "a", "b").collect() == []
