@@ -92,6 +92,36 @@ def test_near_copies_form_groups(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def groups_by_brute_force(texts):
+    """The largest number in the group of each text, from the similarity of all pairs."""
+    bags, group = [near_duplicates._bag(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            common = sum(min(n, b[s]) for s, n in a.items() if s in b)
+            if group[i] != group[j] and common >= 0.8 * (a.total() + b.total() - common):
+                old, new = sorted((group[i], group[j]))
+                group = [new if g == old else g for g in group]
+    return group
+
+
+def edited(chance, words, edits):
+    """The words with some of them replaced, far enough apart to change five shingles each."""
+    words = list(words)
+    for place in chance.choice(len(words) // 5 - 1, edits, replace=False) * 5 + 4:
+        words[place] = prose(chance, 1) + "x"
+    return " ".join(words)
+
+
+def test_unlike_copies_of_one_original_are_one_group(spark):
+    chance = np.random.default_rng(6)
+    original = prose(chance, 300).split()
+    texts = [edited(chance, original, 4) for _ in range(300)]  # 0.87 like the original, mostly below 0.8 to each other
+    texts.insert(150, " ".join(original))
+    truth = groups_by_brute_force(texts)
+    assert set(truth) == {300}
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
+
+
 def test_signatures_estimate_weighted_similarity():
     """Texts of one-word shingles with repeated words, so weights matter."""
     left, right = "a " * 30 + "b " * 10 + "c " * 5, "a " * 20 + "b " * 20 + "d " * 5
