@@ -122,6 +122,16 @@ def test_unlike_copies_of_one_original_are_one_group(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
 
 
+def test_similar_pages_are_found_among_many_of_one_template(spark):
+    chance = np.random.default_rng(7)
+    template = prose(chance, 300).split()
+    pages = [edited(chance, template, 6) for _ in range(200)]  # about 0.67 like each other
+    texts = pages + [edited(chance, page.split(), 6) for page in pages[:100]]  # 0.82 like their page
+    truth = groups_by_brute_force(texts)
+    assert 150 < len(set(truth)) < 250
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
+
+
 def test_signatures_estimate_weighted_similarity():
     """Texts of one-word shingles with repeated words, so weights matter."""
     left, right = "a " * 30 + "b " * 10 + "c " * 5, "a " * 20 + "b " * 20 + "d " * 5
