@@ -84,11 +84,11 @@ def test_near_copies_form_groups(spark):
     chance = np.random.default_rng(2)
     base, other = prose(chance, 200).split(), prose(chance, 200)
     chain = [" ".join(base[:i] + ["new"] * i + base[2 * i:]) for i in (0, 4, 8)]  # each like its neighbour
-    texts = [*chain, other, other + " end", other.upper(), prose(chance, 200), None, "", "two words", "two words"]
+    texts = [*chain, other, other + " end", other.upper(), prose(chance, 200), None, "", "two words", "two words", " ", "\n\t"]
     docs = table(spark, texts)
     found = near_duplicates.near_duplicates(docs)
-    assert {r.doc_id: r.class_id for r in found.collect()} == {0: 2, 1: 2, 2: 2, 3: 5, 4: 5, 5: 5, 6: 6, 7: 8, 8: 8, 9: 10, 10: 10}
-    assert sorted(r.doc_id for r in exact_duplicates.keep_rows(docs, found).collect()) == [2, 5, 6, 8, 10]
+    assert {r.doc_id: r.class_id for r in found.collect()} == {0: 2, 1: 2, 2: 2, 3: 5, 4: 5, 5: 5, 6: 6, 7: 12, 8: 12, 9: 10, 10: 10, 11: 12, 12: 12}
+    assert sorted(r.doc_id for r in exact_duplicates.keep_rows(docs, found).collect()) == [2, 5, 6, 10, 12]
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
