@@ -94,14 +94,17 @@ def test_near_copies_form_groups(spark):
 
 def groups_by_brute_force(texts):
     """The largest number in the group of each text, from the similarity of all pairs."""
-    bags, group = [near_duplicates._bag(t) for t in texts], list(range(len(texts)))
-    for i, a in enumerate(bags):
-        for j, b in enumerate(bags[:i]):
-            common = sum(min(n, b[s]) for s, n in a.items() if s in b)
-            if group[i] != group[j] and common >= 0.8 * (a.total() + b.total() - common):
-                old, new = sorted((group[i], group[j]))
-                group = [new if g == old else g for g in group]
-    return group
+    parts = [[(s, k) for s, n in near_duplicates._bag(t).items() for k in range(n)] for t in texts]
+    column = {part: i for i, part in enumerate(dict.fromkeys(p for own in parts for p in own))}
+    holds = np.zeros((len(texts), len(column)), np.float32)
+    for row, own in zip(holds, parts):
+        row[[column[p] for p in own]] = 1
+    common, size = holds @ holds.T, holds.sum(axis=1)
+    group = np.arange(len(texts))
+    for i, j in np.argwhere(common >= 0.8 * (size[:, None] + size - common)):
+        if group[i] != group[j]:
+            group[np.isin(group, [group[i], group[j]])] = max(group[i], group[j])
+    return group.tolist()
 
 
 def edited(chance, words, edits):
@@ -125,10 +128,10 @@ def test_unlike_copies_of_one_original_are_one_group(spark):
 def test_similar_pages_are_found_among_many_of_one_template(spark):
     chance = np.random.default_rng(7)
     template = prose(chance, 300).split()
-    pages = [edited(chance, template, 6) for _ in range(200)]  # about 0.67 like each other
-    texts = pages + [edited(chance, page.split(), 6) for page in pages[:100]]  # 0.82 like their page
+    pages = [edited(chance, template, 5) for _ in range(400)]  # about 0.72 like each other
+    texts = pages + [edited(chance, page.split(), 6) for page in pages[200:]]  # 0.82 like their page
     truth = groups_by_brute_force(texts)
-    assert 150 < len(set(truth)) < 250
+    assert 200 < len(set(truth)) < 450
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
 
 
