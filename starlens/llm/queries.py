@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlens.llm import (
-    curriculum, exact_duplicates, licences, near_duplicates, quality_rules, resampling, sampled_pieces, token_counts, warc,
-    word_languages,
+    curriculum, exact_duplicates, hard_negatives, licences, near_duplicates, packing, quality_rules, resampling, sampled_pieces,
+    token_counts, warc, whitening, word_languages,
 )
+from starlens.llm.vector_algebra import finite
 from starlens.session import pin, work_dir
 
 
@@ -115,3 +120,50 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     field = word_languages.fit(word_languages.training_sample(docs.where(~F.col("held_out")), "text", "lang"))
     found = docs.select("doc_id", "held_out", word_languages.languages_of("text", field).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def _whole_numbers(scale: int, shift: int = 0):
+    """The components of ``embedding`` as whole numbers: scaled, rounded down and shifted."""
+    return F.transform("embedding", lambda x: F.floor(x.cast("double") * scale) + F.lit(shift).cast("bigint"))
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")).where(finite("embedding"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of other labels that score almost as high as the best rows of the anchor's own label.
+
+    Every hundredth row is an anchor. As labels that follow from the vectors would leave no hard case, every seventh row
+    counts under the next label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _embeddings(spark, data_dir).select("vec_id", label.alias("label"), _whole_numbers(256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+@F.arrow_udf(T.LongType())
+def _checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each array of ids, four bytes an id, lowest byte first."""
+    ends = ids.offsets.to_numpy()
+    data = ids.values.to_numpy().astype("<u4")
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The place of every document in training sequences of 1,024 tokens, with a checksum of its tokens."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.tokenised_pieces(_documents(spark, data_dir), tokenizer_file)
+    return packing.place_pieces(pieces.withColumn("ids", _checksum("ids")).withColumnRenamed("ids", "ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, each scaled to unit variance."""
+    vectors = _embeddings(spark, data_dir).select("vec_id", _whole_numbers(1024, 100_000).alias("x"))
+    fitted = whitening.fit_whitening(vectors, "x", 8)
+    rows = pin(vectors.where(fitted.takes("x")).select("vec_id", fitted.deviation("x").alias("deviation"), fitted.whitened(spark, "x").alias("whitened")))
+    error = whitening.identity_error(rows.select("whitened"), fitted)
+    explained = F.array(*[F.lit(share) for share in fitted.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("axis", "at")).select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"), "deviation", "at.whitened", "at.explained",
+        F.lit(error).cast("double").alias("identity_error"))
