@@ -57,8 +57,8 @@ class BytePairs:
         # Words of this form can be encoded as one text: the tokenizer cuts between any two of them.
         short = _SPACE[data[ends[:-1]]] & _VISIBLE[data[ends[1:] - 1]] & (size <= SHORT)
         count = np.zeros(len(words), np.int64)
-        together = runs(data, ends[:-1][short].astype(np.int64), size[short].astype(np.int64))
-        quick = np.array(self.quick.encode_ordinary(together.tobytes().decode()), np.int64)
+        together = (words.filter(pa.array(short)).buffers()[2] or pa.py_buffer(b""))[:int(size[short].sum())]
+        quick = np.array(self.quick.encode_ordinary(together.to_pybytes().decode()), np.int32)
         upto = np.searchsorted(np.cumsum(self.n_bytes[quick]), np.cumsum(size[short])) + 1
         count[short] = np.diff(np.r_[0, upto])
         others = [found.ids for found in self.general.encode_batch_fast(words.filter(pa.array(~short)).to_pylist(), add_special_tokens=False)]
@@ -66,7 +66,7 @@ class BytePairs:
         start = np.zeros(len(words), np.int64)
         start[short] = np.r_[0, upto][:-1]
         start[~short] = len(quick) + np.cumsum(count[~short]) - count[~short]
-        return np.concatenate([quick, *[np.array(ids, np.int64) for ids in others]]), start, count
+        return np.concatenate([quick, *[np.array(ids, np.int32) for ids in others]]), start, count
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each; NULL, like empty text, has none."""
@@ -74,7 +74,7 @@ class BytePairs:
         ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
         if ends[0] == ends[-1]:
-            return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
         cut[ends] = True

@@ -28,7 +28,7 @@ from starlens.llm.text_arrays import slices
 from starlens.session import pin
 
 #: Texts encoded together; more of them share more words, but need more memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Steps of the least-squares fit.
 STEPS = 300
 
@@ -178,7 +178,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = 1024, end
                 made += np.bincount(length, minlength=size + 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, len(texts)).take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
-                    pa.array(length), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array(ids.astype(np.int32))),
+                    pa.array(length), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array(ids)),
                     pa.array(np.full(len(doc), part, np.int32)), pa.array(nth)], names=["doc_id", "piece", "start", "length", "ids", "part", "nth"])
                 at += len(texts)
 
