@@ -94,7 +94,11 @@ def test_near_copies_form_groups(spark):
 
 def groups_by_brute_force(texts):
     """The largest number in the group of each text, from the similarity of all pairs."""
-    parts = [[(s, k) for s, n in near_duplicates._bag(t).items() for k in range(n)] for t in texts]
+    parts = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        bag = Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+        parts.append([(shingle, k) for shingle, n in bag.items() for k in range(n)])
     column = {part: i for i, part in enumerate(dict.fromkeys(p for own in parts for p in own))}
     holds = np.zeros((len(texts), len(column)), np.float32)
     for row, own in zip(holds, parts):
@@ -135,6 +139,15 @@ def test_similar_pages_are_found_among_many_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
 
 
+def test_wide_spaces_belong_to_words(spark):
+    chance = np.random.default_rng(8)
+    words = prose(chance, 200).split()
+    other = [*words[:100], "else", *words[101:]]
+    texts = ["\u3000".join(words), "\u3000".join(other), " ".join(words), " ".join(other)]
+    found = near_duplicates.near_duplicates(table(spark, texts))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {0: 0, 1: 1, 2: 3, 3: 3}
+
+
 def test_signatures_estimate_weighted_similarity():
     """Texts of one-word shingles with repeated words, so weights matter."""
     left, right = "a " * 30 + "b " * 10 + "c " * 5, "a " * 20 + "b " * 20 + "d " * 5
