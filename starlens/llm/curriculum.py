@@ -60,7 +60,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     ``positions`` has an entry for each time the mix takes the document; ``taken`` is that many times its size.
     """
-    size, key = word_count(text_col), F.xxhash64(F.col(id_col))
+    # The text is part of the key, so that rows without an id, or with the same one, spread over blocks as well.
+    size, key = word_count(text_col), F.xxhash64(F.col(id_col), F.col(text_col))
     rows = docs.agg(F.count(F.lit(1))).first()[0]
     block = F.pmod(key, F.lit(max(1, -(-rows // block_rows))))
     narrow = docs.select(F.col(source_col).alias("source"), block.alias("block"), size.alias("size"))
@@ -69,23 +70,25 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.withColumn("block_start", F.coalesce(F.sum("block_size").over(before), F.lit(0)))
     starts = starts.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).select(
-        F.col("source").alias("_source"), F.col("block").alias("_of_block"), "block_start", "source_size", "target",
-        "weight_start", "weight_end")
+        F.col("source").alias("_source"), F.col("block").alias("_of_block"),
+        F.struct("block_start", "source_size", "target", "weight_start", "weight_end").alias("_plan"))
+    plan = F.col("_plan")
 
     within = Window.partitionBy(source_col, "_block").orderBy("_key", id_col, "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = docs.withColumns({"_size": size, "_key": key, "_block": block}).withColumn(
         "_before", F.coalesce(F.sum("_size").over(within), F.lit(0)))
     placed = placed.join(starts, F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of_block")))
     # The middle of the document in the queue of its source, on the first pass and on each repeat.
-    middle = F.col("block_start") + F.col("_before") + F.col("_size") / 2
-    queue = F.filter(F.array(*[middle + F.col("source_size") * i for i in range(max_repeats)]),
-                     lambda at: (at <= F.col("target")) & (F.col("_size") > 0))
-    a, b = F.col("weight_start"), F.col("weight_end")
+    middle = plan["block_start"] + F.col("_before") + F.col("_size") / 2
+    queue = F.filter(F.array(*[middle + plan["source_size"] * i for i in range(max_repeats)]),
+                     lambda at: (at <= plan["target"]) & (F.col("_size") > 0))
+    a, b = plan["weight_start"], plan["weight_end"]
     # Demand up to time t is a*t + (b-a)*t*t/2 out of (a+b)/2; this is its inverse, also where a equals b.
-    due = lambda at: (a + b) * (at / F.col("target")) / (a + F.sqrt(a * a + (b * b - a * a) * (at / F.col("target"))))
+    due = lambda at: (a + b) * (at / plan["target"]) / (a + F.sqrt(a * a + (b * b - a * a) * (at / plan["target"])))
     positions = F.transform(queue, due)
     return placed.withColumn("_mix", F.struct(
-        F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.size(positions)).alias("taken"),
+        F.col("_size").alias("size"), plan["source_size"].alias("source_size"), plan["target"].alias("target"),
+        (F.col("_size") * F.size(positions)).alias("taken"),
         positions.alias("positions"))).select(*docs.columns, "_mix")
 
 

@@ -1,8 +1,9 @@
 """Piece lattices over a trie of pre-tokens.
 
-A pre-token is a run of spaces with the characters up to the next space. The distinct pre-tokens of a slice of texts
-go into one trie, so work on a shared prefix is done once. Every vocabulary piece that ends at a node is an edge to the
-ancestor where it starts. A path of edges from the root to a pre-token's last node is one of its segmentations.
+A pre-token is a run of spaces with the characters up to the next space. It is cut further between characters that no
+vocabulary piece joins; no segmentation crosses such a place, so the parts are independent and stay short also in texts
+without spaces. The distinct parts of a slice of texts go into one trie, so work on a shared prefix is done once. Every vocabulary piece that ends at a node is an edge to the
+ancestor where it starts. A path of edges from the root to a part's last node is one of its segmentations.
 
 All steps are array operations over nodes or edges of the whole trie.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts that share one trie. More text shares more prefixes but needs more memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = " "
 #: The sign that stands for a space inside vocabulary pieces.
@@ -30,7 +31,8 @@ class Vocabulary:
 
     Scores are log-probabilities by rank (Zipf's law), as merge vocabularies store ranks and no probabilities.
     ``steps`` holds the automaton's transitions as sorted ``state << 21 | character`` keys with ``targets`` beside them,
-    ``piece_at`` the piece whose first character a state has reached, or -1.
+    ``piece_at`` the piece whose first character a state has reached, or -1. ``joined`` tells for the last byte of a
+    character and the first of the next whether some piece holds both.
     """
 
     steps: np.ndarray
@@ -40,6 +42,7 @@ class Vocabulary:
     byte_ids: np.ndarray
     byte_score: float
     surfaces: pa.Array
+    joined: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -50,7 +53,7 @@ class Vocabulary:
         size = model.get_piece_size()
         children: dict[tuple[int, str], int] = {}
         piece_at, surfaces, byte_ids = [-1], [], np.full(256, -1, np.int64)
-        scores = np.full(size, -np.inf)
+        scores, joined = np.full(size, -np.inf), np.zeros((256, 256), bool)
         ranked = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
                                                   or model.is_unused(i))]
         ranked.sort(key=lambda i: (-model.get_score(i), i))
@@ -66,8 +69,10 @@ class Vocabulary:
             surfaces.append(b"" if np.isinf(scores[i]) else piece.replace(SPACE_SIGN, SPACE).encode())
             if np.isinf(scores[i]):
                 continue
-            state = 0
-            for char in reversed(piece.replace(SPACE_SIGN, SPACE)):
+            state, letters = 0, piece.replace(SPACE_SIGN, SPACE)
+            for char, following in zip(letters, letters[1:]):
+                joined[char.encode()[-1], following.encode()[0]] = True
+            for char in reversed(letters):
                 state = children.setdefault((state, char), len(piece_at))
                 if state == len(piece_at):
                     piece_at.append(-1)
@@ -77,7 +82,7 @@ class Vocabulary:
         keys = np.array([state << 21 | ord(char) for state, char in children], np.int64)
         order = np.argsort(keys)
         return cls(keys[order], np.array(list(children.values()), np.int64)[order], np.array(piece_at, np.int64), scores,
-                   byte_ids, float(scores[ranked].min()) - 1, pa.array(surfaces, pa.binary()))
+                   byte_ids, float(scores[ranked].min()) - 1, pa.array(surfaces, pa.binary()), joined)
 
     def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """The states reached, or -1 where no piece goes on that way."""
@@ -86,10 +91,11 @@ class Vocabulary:
         return np.where(self.steps[at] == keys, self.targets[at], -1)
 
 
-def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Cut texts, each with one space put before it, into pre-tokens: text number, code, and the distinct ones.
+def independent_parts(texts: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut texts, each with one space put before it, into independent parts: text number, code, and the distinct ones.
 
-    The pre-tokens of a text joined together give the text and its leading space, so nothing is lost.
+    The parts of a text joined together give the text and its leading space, so nothing is lost. Those that start with a
+    space begin a pre-token.
     """
     padded = pc.binary_join_element_wise(SPACE, pc.fill_null(texts, ""), "")
     ends = np.frombuffer(padded.buffers()[1], np.int32)[:len(padded) + 1]
@@ -97,6 +103,8 @@ def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     space = data == ord(SPACE)
     start = space.copy()
     start[1:] &= ~space[:-1]
+    # Bytes from 0x80 to 0xBF go on with a character.
+    start[1:] |= ~joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80) & ~space[1:]
     start[ends[:-1]] = True
     cuts = np.flatnonzero(start)
     text = np.searchsorted(ends, cuts, side="right") - 1

@@ -80,7 +80,7 @@ def text_features(texts: pa.Array) -> pa.Array:
 
 
 def host_rates(judged: DataFrame, host_col: str, failed_col: str) -> DataFrame:
-    """Failures per host and their rate shrunk by an empirical beta prior: (host, n, failed, rate).
+    """Failures per host and their rate shrunk by an empirical beta prior: (host, n, failed, rate, common_rate).
 
     The prior takes the mean failure rate of all documents and the spread of the rates between hosts, less the
     spread that chance alone gives hosts of their sizes. Hosts that differ no more than by chance get the
@@ -92,8 +92,9 @@ def host_rates(judged: DataFrame, host_col: str, failed_col: str) -> DataFrame:
                       F.sum(F.col("n") * F.col("n")).alias("n2"),
                       F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("between")).first()
     if not total["n"]:
-        return hosts.withColumn("rate", F.lit(0.0))
+        return hosts.withColumns({"rate": F.lit(0.0), "common_rate": F.lit(0.0)})
     n, mean = total["n"], total["failed"] / total["n"]
+    hosts = hosts.withColumn("common_rate", F.lit(float(mean)))
     chance = mean * (1 - mean)
     # Weighted variance of the rates, and the part of it that does not come from drawing n documents each.
     excess = (total["between"] - n * mean * mean) - chance * (total["hosts"] - 1)
@@ -117,7 +118,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
     measured = pin(measured.withColumn("_quality", q.withField("base_failed", failed)))
     judged = measured.select(F.col(host_col).alias("host"), F.col("_quality.base_failed").alias("failed"))
-    bad = host_rates(judged, "host", "failed").where(F.col("rate") > max_host_rate)
+    # Where most documents of all hosts fail, only a host that is worse than that says anything against its documents.
+    bad = host_rates(judged, "host", "failed").where(F.col("rate") > F.greatest(F.lit(max_host_rate), "common_rate"))
     bad = bad.select(F.col("host").alias("_bad_host"), F.col("rate").alias("_bad_rate"))
     joined = measured.join(bad, measured[host_col] == bad["_bad_host"], "left")
     kept = ~F.col("_quality.base_failed") & F.col("_bad_host").isNull()

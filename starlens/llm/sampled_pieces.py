@@ -1,8 +1,8 @@
 """Sampled segmentations of texts into vocabulary pieces, and their decoding.
 
 Each text gets one of its possible segmentations, drawn with the probability that the unigram scores give it. Forward
-scores of all partial segmentations are summed over the lattice; then pieces are drawn from the end of each pre-token to
-its start. Random numbers depend only on the row's key, the place in the text and ``seed``, so a rerun, another
+scores of all partial segmentations are summed over the lattice; then pieces are drawn from the end of each part to its
+start. Random numbers depend only on the row's key, the place in the text and ``seed``, so a rerun, another
 partitioning or a lost executor gives the same pieces. Decoding joins the pieces and returns the very text.
 
 Defined cases: NULL text gives NULL pieces and decodes to NULL. Empty text is encoded as its leading space. A NULL key
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.lattice import SLICE_BYTES, Lattice, Vocabulary, pre_tokens
+from starlens.llm.lattice import SLICE_BYTES, Lattice, Vocabulary, independent_parts
 from starlens.llm.text_arrays import mix, slices, uniform
 
 _TYPE = pa.list_(pa.int32())
@@ -58,7 +58,7 @@ def _draw(lattice: Lattice, ends: np.ndarray, seeds: np.ndarray, theta: float) -
 
 def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, theta: float) -> pa.Array:
     """Piece ids of one random segmentation for each text."""
-    text, code, distinct = pre_tokens(texts)
+    text, code, distinct = independent_parts(texts, vocabulary.joined)
     lattice = Lattice.build(distinct, vocabulary)
     first = np.searchsorted(text, np.arange(len(texts) + 1))
     seeds = mix(keys[text] + (np.arange(len(text)) - first[text]).astype(np.uint64) * np.uint64(_PLACE))
@@ -70,7 +70,7 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, the
         kinds, which = np.unique(piece[spelled], return_inverse=True)
         spelling = [np.frombuffer(chr(-1 - k).encode(), np.uint8) for k in kinds]
         ids[ids < 0] = vocabulary.byte_ids[np.concatenate([spelling[w] for w in which])]
-    # Ids written before each edge, then before each pre-token, then before each text.
+    # Ids written before each edge, then before each part, then before each text.
     before = np.r_[0, np.cumsum(size)][np.r_[0, np.cumsum(counts)]][first]
     return pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(ids.astype(np.int32)), mask=pc.is_null(texts))
 

@@ -17,19 +17,20 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.llm.lattice import SLICE_BYTES, Lattice, Vocabulary, pre_tokens
+from starlens.llm.lattice import SLICE_BYTES, SPACE, Lattice, Vocabulary, independent_parts
 from starlens.llm.text_arrays import by_slices
 
 _TYPE = pa.struct([("n_tokens", pa.int64()), ("n_pre_tokens", pa.int64())])
 
 
 def count_tokens(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    text, code, distinct = pre_tokens(texts)
+    text, code, distinct = independent_parts(texts, vocabulary.joined)
     lattice = Lattice.build(distinct, vocabulary)
     counts = lattice.forward(shortest=True)[1][lattice.trie.ends]
     there = pc.is_valid(texts).to_numpy(zero_copy_only=False)
     sums = np.bincount(text, weights=counts[code], minlength=len(texts)).astype(np.int64) * there
-    return pa.StructArray.from_arrays([pa.array(sums), pa.array(np.bincount(text, minlength=len(texts)) * there)],
+    begins = pc.starts_with(distinct, SPACE).to_numpy(zero_copy_only=False)[code]
+    return pa.StructArray.from_arrays([pa.array(sums), pa.array(np.bincount(text[begins], minlength=len(texts)) * there)],
                                       fields=list(_TYPE))
 
 

@@ -114,7 +114,8 @@ def training_sample(docs: DataFrame, text_col: str, lang_col: str, docs_per_lang
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
+    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()  # one row per language
+    sizes = {row["lang"]: max(row["n"], 1) for row in counted}
     if not sizes:
         return []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))])

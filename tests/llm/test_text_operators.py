@@ -80,6 +80,31 @@ def test_exact_copies_and_a_second_batch(spark):
     assert exact_duplicates.deduplicate(table(spark, []), index, buckets).count() == 0
 
 
+def test_like_hosts_keep_their_good_documents_where_most_documents_fail(spark):
+    chance = np.random.default_rng(4)
+    good = prose(chance, 80)
+    rows = [(i, good if chance.random() < 0.4 else "short", "en", f"host{i % 20}", "", 0) for i in range(2000)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA))
+    assert judged.where("_quality.kept").count() == sum(row[1] == good for row in rows)
+
+
+def test_mixing_bears_columns_named_like_its_own(spark):
+    docs = table(spark, ["a b c"] * 50).withColumns({name: F.lit(1) for name in ("target", "block_start", "source_size", "weight_start", "weight_end")})
+    mixed = curriculum.mix(docs)
+    assert mixed.columns == [*docs.columns, "_mix"] and mixed.where("_mix.size = 3").count() == 50
+
+
+def test_copies_do_not_crowd_out_other_texts_to_learn_from(spark):
+    texts = ["the same text again"] * 5000 + [f"text number {i} of many" for i in range(100)]
+    assert len(word_languages.training_sample(table(spark, texts), "text", "lang", docs_per_language=60)) > 40
+
+
+def test_text_without_spaces_is_encoded_in_parts(vocabulary):
+    text = "".join(np.random.default_rng(6).choice(list("abcXYZ0189+/"), 300_000))
+    _, _, parts = lattice.independent_parts(pa.array([text]), vocabulary.joined)
+    assert max(map(len, parts.to_pylist())) < 200
+
+
 def test_near_copies_form_groups(spark):
     chance = np.random.default_rng(2)
     base, other = prose(chance, 200).split(), prose(chance, 200)
