@@ -86,8 +86,8 @@ def host_rates(judged: DataFrame, host_col: str, failed_col: str) -> DataFrame:
     spread that chance alone gives hosts of their sizes. Hosts that differ no more than by chance get the
     common rate.
     """
-    hosts = (judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host"))
-                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(failed_col).alias("failed")))
+    hosts = pin(judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(failed_col).alias("failed")))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.count(F.lit(1)).alias("hosts"),
                       F.sum(F.col("n") * F.col("n")).alias("n2"),
                       F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("between")).first()
@@ -110,13 +110,13 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
                     max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """``docs`` with one struct column ``_quality``: the text counts, ``base_failed``, ``host_rate`` and ``kept``.
 
-    Texts are measured once; the measured rows are written to the shared folder, as the host totals and the
-    verdicts both need them. Only the bad hosts are joined back, so a large host is never gathered anywhere.
+    Texts are measured twice, for the host totals and for the verdicts; that costs less than writing a second copy of all
+    texts in between. Only the bad hosts are joined back, so a large host is never gathered anywhere.
     """
     measured = docs.withColumn("_quality", text_features(text_col))
     q = F.col("_quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    measured = pin(measured.withColumn("_quality", q.withField("base_failed", failed)))
+    measured = measured.withColumn("_quality", q.withField("base_failed", failed))
     judged = measured.select(F.col(host_col).alias("host"), F.col("_quality.base_failed").alias("failed"))
     # Where most documents of all hosts fail, only a host that is worse than that says anything against its documents.
     bad = host_rates(judged, "host", "failed").where(F.col("rate") > F.greatest(F.lit(max_host_rate), "common_rate"))
