@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
-from starlens.operators import cluster, enrich, impute, profile, sampling, staging
-from starlens.plans import careers, cube, reports, star
+from starlens.operators import cluster, enrich, impute, masters, profile, sampling, staging
+from starlens.plans import careers, cube, network, reports, star
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
 from starlens.sources import files, warehouse
@@ -319,6 +319,11 @@ def regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.regional_reach(f, s.bridge, s.dim_artist_full)
 
 
+def collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who makes music with whom: each artist's partners, connected circle and influence."""
+    return network.collaboration_network(star_builder(spark, data_dir).bridge)
+
+
 def top_artists_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten primary artists with the highest mean streams per counted track."""
     return reports.top_artists_by_mean(staging.stage_tracks(_raw(spark, data_dir).tracks_raw), 10)
@@ -599,6 +604,11 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("line_no", "birth_place", "province", "region", "country", "nationality", "overridden")
 
 
+def merge_artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per artist from all records that share a source id or a name."""
+    return masters.merge_artist_records(_raw(spark, data_dir).artists_raw)
+
+
 def _repaired(spark, data_dir):
     raw = _raw(spark, data_dir)
     return enrich.repair_artist_places(raw.artists_raw, raw.artist_candidates, raw.artist_lookup, raw.area_links,

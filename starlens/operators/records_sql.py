@@ -462,3 +462,21 @@ SELECT m.line_no, m.name, m.birth_date,
        CASE WHEN o.k IS NOT NULL AND o.v[4] = 'Italia' THEN 'Italiana' ELSE m.nationality END AS nationality
 FROM merged m LEFT JOIN o ON o.k = lower(trim(m.name))
 """
+
+_MASTER_FIELDS = ["name", "gender", "birth_date", "birth_place", "nationality", "country", "region", "province"]
+
+MERGE_ARTIST_RECORDS_SQL = f"""
+WITH RECURSIVE keys AS (
+  SELECT line_no, 'id ' || id_author AS key FROM artists_raw WHERE NOT {_BLANK.format(x='id_author')}
+  UNION SELECT line_no, 'name ' || {name_key_sql('name')} FROM artists_raw WHERE {name_key_sql('name')} <> ''
+),
+reached AS (
+  SELECT line_no, line_no AS other FROM artists_raw
+  UNION SELECT r.line_no, k.line_no FROM reached r JOIN keys m ON m.line_no = r.other JOIN keys k ON k.key = m.key
+),
+firsts AS (SELECT line_no, min(other) AS first_line FROM reached GROUP BY line_no)
+SELECT first_line, count(*) AS records,
+       coalesce(list_sort(list(DISTINCT id_author) FILTER (NOT {_BLANK.format(x='id_author')})), []) AS source_ids,
+       {', '.join(f"arg_max({f}, line_no) FILTER (NOT {_BLANK.format(x=f)}) AS {f}" for f in _MASTER_FIELDS)}
+FROM artists_raw JOIN firsts USING (line_no) GROUP BY first_line
+"""
