@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
 from starlens.operators import cluster, enrich, impute, masters, profile, sampling, staging
-from starlens.plans import careers, cube, network, reports, star
+from starlens.plans import careers, cube, network, refresh, reports, star
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
 from starlens.sources import files, warehouse
@@ -749,6 +749,18 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(result, "table_name string, rows bigint, skipped boolean")
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge track records into the stored warehouse batch by batch, as they were scraped; returns its fact table.
+
+    ``location`` may hold the warehouse of an earlier run, which then goes on from there; without it a new one starts.
+    """
+    raw = _raw(spark, data_dir)
+    stored = refresh.StoredWarehouse(spark, location or os.path.join(work_dir(spark, "stored"), "warehouse"), raw.artists_raw)
+    for batch in refresh.split_by_order(raw.tracks_raw, "rec_no", batches):
+        log.info("new tracks merged: %d", stored.merge(batch))
+    return stored.facts()
+
+
 def clone_and_truncate_sample_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty '_sample' copies of the warehouse tables; a second run empties them again."""
     db = f"starlens_{uuid.uuid4().hex[:8]}"

@@ -352,6 +352,10 @@ SELECT f.fact_id, f.track_id, f.album_id, f.date_id, f.sound_id, f.main_artist_i
 FROM fact f LEFT JOIN kept_tiers t ON t.track_no = f.fact_id
 """
 
+REFRESH_WAREHOUSE_SQL = STAR_SQL + """
+SELECT fact_id, track_id, album_id, date_id, sound_id, main_artist_id, streams_1month, popularity FROM fact
+"""
+
 # ---- scaling, pairing by position, area hierarchy ---------------------------------------------------
 _ALL_FEATURES = " AND ".join(f"{f} IS NOT NULL" for f in _FEATURES)
 

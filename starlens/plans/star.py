@@ -48,6 +48,12 @@ def dedupe_and_number(tracks_raw: DataFrame) -> DataFrame:
     return numbered.withColumn("track_id", track_id_text(F.col("track_no")))
 
 
+def with_dates(tracks: DataFrame) -> DataFrame:
+    """Add the parsed date parts ``y``, ``m``, ``d`` and the key ``date_id`` of each track."""
+    return tracks.withColumn("y", numbers.safe_int("year")).withColumn("m", numbers.safe_int("month")).withColumn(
+        "d", numbers.safe_int("day")).withColumn("date_id", dates.date_key("y", "m", "d").cast("int"))
+
+
 class StarBuilder:
     """Builds the star lazily from raw frames; each table is a DataFrame planned on first use."""
 
@@ -70,11 +76,7 @@ class StarBuilder:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept tracks with ``track_no``, ``track_id`` and parsed date parts (materialised once)."""
-        df = dedupe_and_number(self.tracks_raw)
-        return self._pin(df.withColumn("y", numbers.safe_int("year"))
-                  .withColumn("m", numbers.safe_int("month"))
-                  .withColumn("d", numbers.safe_int("day"))
-                  .withColumn("date_id", dates.date_key("y", "m", "d").cast("int")), "kept")
+        return self._pin(with_dates(dedupe_and_number(self.tracks_raw)), "kept")
 
     # ---- artists -----------------------------------------------------------------------------
     @cached_property
