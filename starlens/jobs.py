@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
-from starlens.operators import cluster, enrich, impute, masters, profile, sampling, staging
+from starlens.operators import cluster, enrich, impute, masters, neighbours, profile, sampling, staging
 from starlens.plans import careers, cube, network, refresh, reports, star
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
@@ -684,6 +684,13 @@ def label_clusters(spark: SparkSession, data_dir: str, labels: dict[int, str] |
     return cluster.label_clusters(_raw(spark, data_dir).tracks_raw, pred, "rec_no", labels or cluster.numbered_labels(6))
 
 
+def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track with all audio features, the ten tracks that sound most like it."""
+    heard = star_builder(spark, data_dir).kept.where(" AND ".join(f"NOT isnan({f})" for f in AUDIO_FEATURES))
+    scaled = pin(cluster.minmax_scale(heard, "track_id"))
+    return neighbours.nearest_neighbours(scaled, "track_id", AUDIO_FEATURES)
+
+
 def percent_sample(spark: SparkSession, data_dir: str, percent: float = 30.0, seed: int = 42) -> DataFrame:
     """Seeded, layout-independent sample of raw track rows."""
     return sampling.percent_sample(_raw(spark, data_dir).tracks_raw, "rec_no", percent, seed).select("rec_no")
