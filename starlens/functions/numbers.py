@@ -13,6 +13,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def known_long(c) -> Column:
+    """Text read as a decimal number and truncated toward zero; NULL where it is no number."""
+    return _col(c).try_cast(EXACT).try_cast("bigint")
+
+
 def safe_long(c) -> Column:
     """Text read as a decimal number and truncated toward zero; NULL, empty, NaN or junk gives 0.
 
@@ -20,7 +25,7 @@ def safe_long(c) -> Column:
     decimal accepts decimal and exponent forms, keeps every digit, and refuses ``'12d'`` and ``'0x1p3'``, which a
     double would read.  The cast to ``bigint`` truncates; values out of range give NULL.
     """
-    return F.coalesce(_col(c).try_cast(EXACT).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(known_long(c), F.lit(0).cast("bigint"))
 
 
 def safe_int(c) -> Column:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
-from starlens.operators import cluster, enrich, impute, masters, neighbours, profile, sampling, staging
-from starlens.plans import careers, cube, network, refresh, reports, star
+from starlens.operators import cluster, enrich, impute, lyrics, masters, neighbours, profile, sampling, staging
+from starlens.plans import careers, correlations, cube, network, refresh, reports, star, stored
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
 from starlens.sources import files, warehouse
@@ -319,6 +319,37 @@ def regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.regional_reach(f, s.bridge, s.dim_artist_full)
 
 
+def emerging_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists' streams per track in their latest year against earlier years, with their viral tracks."""
+    s, f = _fact(spark, data_dir, with_virality=True)
+    return careers.emerging_artists(f, s.dim_artist)
+
+
+def lyrics_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences, words, word length and swear words of every raw track, counted in its lyrics."""
+    return lyrics.lyrics_statistics(_raw(spark, data_dir).tracks_raw)
+
+
+LYRIC_TRAITS = ["n_sentences", "n_tokens", "char_per_tok", "avg_token_per_clause", "swear_it", "swear_en"]
+ENGAGEMENT = ["streams_1month", "popularity", "yt_view_count", "yt_like_count", "yt_comment_count"]
+
+
+def engagement_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lyric traits and engagement of every kept track; what is not known is NULL, never 0."""
+    s = star_builder(spark, data_dir)
+    tracks = s.kept.select("track_no", "primary_artist", "title", "video_id", *[F.col(c) for c in LYRIC_TRAITS[:4]], "popularity",
+                           *[numbers.known_long(c).alias(c) for c in ("swear_it", "swear_en", "streams_1month")])
+    with_ids = enrich.attach_video_ids(tracks, s.video_search)
+    stats = enrich.latest_video_stats(enrich.parse_video_stats(s.video_responses, absent=None))
+    return enrich.attach_video_stats(with_ids, stats).select("track_no", *LYRIC_TRAITS, *ENGAGEMENT)
+
+
+def lyrics_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of each trait of the lyrics with each measure of engagement."""
+    found = correlations.rank_correlations(engagement_values(spark, data_dir), LYRIC_TRAITS, ENGAGEMENT)
+    return found.toDF("trait", "engagement", "tracks", "correlation")
+
+
 def collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who makes music with whom: each artist's partners, connected circle and influence."""
     return network.collaboration_network(star_builder(spark, data_dir).bridge)
@@ -335,18 +366,39 @@ def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.artist_totals(raw.artists_raw, staging.stage_tracks(raw.tracks_raw))
 
 
+def _write_reports(outs: dict[str, DataFrame], folder: str, dialect: str = "semicolon") -> list[tuple[str, int]]:
+    """Write each report to a file of its own and return its number of rows."""
+    rows = []
+    for name, df in outs.items():
+        report = pin(df)
+        files.sink_report(report, os.path.join(folder, f"{name}.csv"), dialect, order_by=report.columns)
+        rows.append((name, report.count()))
+    return rows
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str, location: str | None = None, folder: str | None = None) -> DataFrame:
+    """The seven reports written from the stored warehouse at ``location`` alone; one row per report with its rows.
+
+    Without a location a warehouse is built from the raw tables and loaded first.
+    """
+    if location is None:
+        location = work_dir(spark, "warehouse_db")
+        load_warehouse(spark, data_dir, location)
+    written = _write_reports(stored.stored_reports(spark, location), folder or work_dir(spark, "reports"))
+    return spark.createDataFrame(written, "report string, rows bigint")
+
+
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two reports written as delimited files in both dialects with decimal commas; one row per
-    file with the data lines read back from it."""
+    file with the report's rows."""
     root = work_dir(spark, "reports")
     todo = [("region_mood_ratio", region_mood_ratio(spark, data_dir), "semicolon", ["mood", "region"]),
             ("season_ratio", season_ratio(spark, data_dir), "comma_quoted", ["region"])]
     rows = []
     for name, df, dialect, order in todo:
-        path = os.path.join(root, f"{name}.csv")
-        files.sink_report(df, path, dialect, order_by=order)
-        lines = spark.read.text(path).count() - 1
-        rows.append((path, lines))
+        path, report = os.path.join(root, f"{name}.csv"), pin(df)
+        files.sink_report(report, path, dialect, order_by=order)
+        rows.append((path, report.count()))
     return spark.createDataFrame(rows, "path string, rows bigint")
 
 
@@ -746,10 +798,10 @@ def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(_each_table(tables, stage).items()), "table_name string, rows bigint")
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Typed warehouse tables recreated and loaded parents first, then checked for key violations."""
     db = f"starlens_{uuid.uuid4().hex[:8]}"
-    warehouse.create_warehouse(spark, db, work_dir(spark, "warehouse_db"))
+    warehouse.create_warehouse(spark, db, location or work_dir(spark, "warehouse_db"))
     result = warehouse.bulk_load(spark, db, star_builder(spark, data_dir).tables())
     loaded = {t: spark.table(f"{db}.{t}") for t in warehouse.LOAD_ORDER}
     star.assert_no_violations(loaded)
@@ -822,19 +874,8 @@ def build_and_report(spark: SparkSession, data_dir: str, labels: dict[int, str]
     warehouse.create_warehouse(spark, db, os.path.join(root, "db"))
     loaded = warehouse.bulk_load(spark, db, s.tables())
     fact = s.fact_wide(with_virality=True)
-    outs = {
-        "songs_per_artist_year": reports.songs_per_artist_year(fact, s.bridge, s.dim_artist_full),
-        "season_ratio": reports.season_ratio(fact, s.dim_artist_full),
-        "region_mood_ratio": reports.region_mood_ratio(fact, s.dim_artist_full),
-        "trending_main": reports.trending_main(fact, s.dim_artist_full),
-        "trending_featured": reports.trending_featured(fact, s.bridge, s.dim_artist_full),
-        "virality_explicit": reports.virality_explicit(fact),
-        "collaboration_lift": reports.collaboration_lift(fact, s.bridge),
-    }
+    outs = stored.business_reports(fact, s.bridge, s.dim_artist_full)
     rows = [(f"table:{t}", n) for t, n, _ in loaded]
-    for name, df in outs.items():
-        path = os.path.join(root, "reports", f"{name}.csv")
-        files.sink_report(df, path, "semicolon")
-        rows.append((f"report:{name}", spark.read.text(path).count() - 1))
+    rows += [(f"report:{name}", n) for name, n in _write_reports(outs, os.path.join(root, "reports"))]
     scaled.unpersist()
     return spark.createDataFrame(rows, "item string, rows bigint")

@@ -58,24 +58,21 @@ def attach_video_ids(tracks: DataFrame, video_search: DataFrame) -> DataFrame:
     return done.unionByName(looked.drop("_q", "query", "hit"))
 
 
-def _count(c) -> Column:
-    return F.coalesce(c.try_cast("bigint"), F.lit(0).cast("bigint"))
-
-
-def parse_video_stats(video_responses: DataFrame) -> DataFrame:
+def parse_video_stats(video_responses: DataFrame, absent: int | None = 0) -> DataFrame:
     """One typed row per returned video of every stored statistics batch.
 
-    Counts are longs (absent, NULL or unparsable gives 0); duration, definition,
+    Counts are longs (NULL or unparsable gives ``absent``); duration, definition,
     publish time and category stay text (NULL when absent).  ``pos`` is the
     position inside the batch.  Items with a NULL id are dropped.
     """
+    count = lambda c: F.coalesce(F.col(c).try_cast("bigint"), F.lit(absent).cast("bigint"))
     items = video_responses.select("batch_no", "fetched_at", F.posexplode("items").alias("pos", "it"))
     items = items.filter(F.col("it.id").isNotNull())
     return items.select(
         "batch_no", F.col("it.id").alias("video_id"), "fetched_at",
-        _count(F.col("it.statistics.viewCount")).alias("view_count"),
-        _count(F.col("it.statistics.likeCount")).alias("like_count"),
-        _count(F.col("it.statistics.commentCount")).alias("comment_count"),
+        count("it.statistics.viewCount").alias("view_count"),
+        count("it.statistics.likeCount").alias("like_count"),
+        count("it.statistics.commentCount").alias("comment_count"),
         F.col("it.contentDetails.duration").alias("duration"),
         F.col("it.contentDetails.definition").alias("definition"),
         F.col("it.snippet.publishedAt").alias("published_at"),

@@ -484,3 +484,44 @@ SELECT first_line, count(*) AS records,
        {', '.join(f"arg_max({f}, line_no) FILTER (NOT {_BLANK.format(x=f)}) AS {f}" for f in _MASTER_FIELDS)}
 FROM artists_raw JOIN firsts USING (line_no) GROUP BY first_line
 """
+
+EMERGING_ARTISTS_SQL = _KEPT_TIERS + """,
+years AS (
+  SELECT f.main_artist_id, f.year, sum(f.streams_1month) AS streams, count(*) AS tracks,
+         count(*) FILTER (t.virality_tier IN ('Trending', 'Mainstream', 'Global Hit')) AS viral
+  FROM fact f JOIN kept_tiers t ON t.track_no = f.fact_id
+  WHERE f.main_artist_id IS NOT NULL AND f.year <> 0 GROUP BY ALL
+),
+spans AS (SELECT main_artist_id, max(year) AS last_year FROM years GROUP BY ALL HAVING count(*) > 1),
+means AS (
+  SELECT main_artist_id, last_year, sum(streams) FILTER (year = last_year) / sum(tracks) FILTER (year = last_year) AS recent_mean,
+         sum(streams) FILTER (year < last_year) / sum(tracks) FILTER (year < last_year) AS earlier_mean,
+         sum(viral) FILTER (year = last_year) AS viral_tracks
+  FROM spans JOIN years USING (main_artist_id) GROUP BY ALL
+)
+SELECT a.artist_id, a.name, last_year, recent_mean, earlier_mean,
+       CASE WHEN earlier_mean <> 0 THEN (recent_mean - earlier_mean) / earlier_mean END AS growth, viral_tracks
+FROM means JOIN dim_artist_full a ON a.artist_id = main_artist_id
+"""
+
+_WORD = "[\\p{L}\\p{M}\\p{Nd}]"
+
+LYRICS_STATISTICS_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT 'it' AS kind, lower(unnest(swear_it_words)) AS word FROM tracks_raw
+  UNION SELECT DISTINCT 'en', lower(unnest(swear_en_words)) FROM tracks_raw
+),
+words AS (SELECT rec_no, lyrics, regexp_extract_all(lyrics, '{_WORD}+') AS w FROM tracks_raw),
+swears AS (
+  SELECT rec_no, count(*) FILTER (kind = 'it') AS it, count(*) FILTER (kind = 'en') AS en
+  FROM (SELECT rec_no, lower(unnest(w)) AS word FROM words) JOIN listed USING (word) GROUP BY rec_no
+),
+counted AS (
+  SELECT rec_no, len(regexp_extract_all(lyrics, '{_WORD}[^\\r\\n]*')) AS n_sentences, len(w) AS n_tokens,
+         length(array_to_string(w, '')) AS letters
+  FROM words
+)
+SELECT c.rec_no, n_sentences, n_tokens, letters / nullif(n_tokens, 0) AS char_per_tok, n_tokens / nullif(n_sentences, 0) AS tokens_per_sentence,
+       CASE WHEN n_tokens IS NOT NULL THEN coalesce(it, 0) END AS swear_it, CASE WHEN n_tokens IS NOT NULL THEN coalesce(en, 0) END AS swear_en
+FROM counted c LEFT JOIN swears USING (rec_no)
+"""
