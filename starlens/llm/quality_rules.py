@@ -113,7 +113,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
     Texts are measured twice, for the host totals and for the verdicts; that costs less than writing a second copy of all
     texts in between. Only the bad hosts are joined back, so a large host is never gathered anywhere.
     """
-    measured = docs.withColumn("_quality", text_features(text_col))
+    # Spark would measure once for a filter on the verdict and again for the columns; it repeats no non-deterministic function.
+    measured = docs.withColumn("_quality", text_features.asNondeterministic()(text_col))
     q = F.col("_quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
     measured = measured.withColumn("_quality", q.withField("base_failed", failed))
