@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
 from starlens.operators import cluster, enrich, impute, lyrics, masters, neighbours, profile, sampling, staging
-from starlens.plans import careers, correlations, cube, network, refresh, reports, star, stored
+from starlens.plans import careers, correlations, cube, network, predictions, refresh, reports, star, stored
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
 from starlens.sources import files, warehouse
@@ -743,6 +743,36 @@ def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(scaled, "track_id", AUDIO_FEATURES)
 
 
+def classify_moods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mood that each track's sound speaks for, learned from curated tags; every fifth track is held out to measure it."""
+    heard = star_builder(spark, data_dir).kept.where(" AND ".join(f"NOT isnan({f})" for f in AUDIO_FEATURES))
+    tag = F.when(F.trim("mood_tag") != "", F.col("mood_tag"))
+    tags = heard.select("track_id", tag.alias("mood_tag"), (tag.isNotNull() & (F.col("track_no") % 5 == 0)).alias("held_out"))
+    scaled = pin(cluster.minmax_scale(heard, "track_id").join(tags, "track_id"))
+    found = pin(predictions.classify(scaled, AUDIO_FEATURES, "mood_tag", ~F.col("held_out")).select(
+        "track_id", "mood_tag", "held_out", F.col("predicted").alias("mood")))
+    right = found.where("held_out").agg(F.avg(F.col("mood").eqNullSafe(F.col("mood_tag")).cast("int"))).first()[0]
+    log.info("share of held-out tracks named right: %s", right)
+    return found
+
+
+def forecast_streams(spark: SparkSession, data_dir: str, new_days: int = 30) -> DataFrame:
+    """First-month streams to expect of the tracks scraped in the last ``new_days`` days, learned from all earlier ones."""
+    s = star_builder(spark, data_dir)
+    streams = F.when(F.col("streams_1month").try_cast(numbers.EXACT) >= 0, numbers.known_long("streams_1month"))
+    attributes = ["popularity", "duration_ms", "n_tokens", "explicit", "y", "m", "n_featured", *AUDIO_FEATURES]
+    tracks = s.kept.withColumn("n_featured", F.size(text.split_names("featured_artists"))).select(
+        "track_no", "track_id", F.unix_micros("scraped_at").alias("scraped"), streams.alias("streams"), *attributes)
+    tracks = tracks.join(s.main_artist, "track_no")
+    latest = s.tracks_raw.agg(F.unix_micros(F.max("scraped_at"))).first()[0] or 0
+    earlier = F.col("scraped") < latest - new_days * 86_400_000_000
+    found = pin(predictions.forecast(tracks, "main_artist_id", attributes, "streams", earlier).select(
+        "track_id", "streams", "forecast"))
+    error = found.agg(F.avg(F.abs(F.log1p("streams") - F.log1p("forecast")))).first()[0]
+    log.info("mean error of ln(1 + streams) on new tracks: %s", error)
+    return found
+
+
 def percent_sample(spark: SparkSession, data_dir: str, percent: float = 30.0, seed: int = 42) -> DataFrame:
     """Seeded, layout-independent sample of raw track rows."""
     return sampling.percent_sample(_raw(spark, data_dir).tracks_raw, "rec_no", percent, seed).select("rec_no")
