@@ -4,7 +4,10 @@ A licence is printed in many ways: other line breaks, quotes, bullets, capitals,
 or American spelling. The canonical form removes all of that, so that every printing of one text has one digest. Finding
 a licence is then a join on digests, whatever the number of known texts.
 
-Looked up are the whole document and each of its lines, as texts often carry a one-line notice among other text.
+Looked up are the whole document and each of its lines, as texts often carry a one-line notice among other text. Known are
+the short texts and notices below and the long licences in the folder ``licence_texts``, each with and without the advice on
+how to apply it that follows its terms. A text alone can't tell whether later versions are allowed too, so the name is that
+of the very version.
 
 Defined cases: NULL and empty texts match nothing, nor do parts that hold only a copyright line. A licence that occurs twice
 in a document is reported once.
@@ -13,6 +16,7 @@ in a document is reported once.
 from __future__ import annotations
 
 import hashlib
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.llm.text_arrays import by_slices, words
+from starlens.session import pin
+
+#: Known digests that are sent to every task at most, some 10 MB; longer lists are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 #: Spellings that licence texts use for the same word.
 EQUIVALENT = {
@@ -139,13 +147,26 @@ def digests(texts: pa.Array) -> pa.Array:
     return by_slices(texts, _DIGESTS, part_digests)
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the long licences, whole and up to the end of their terms."""
+    found = []
+    for file in resources.files("starlens.llm").joinpath("licence_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(file.name.removesuffix(".txt"), printing) for printing in {text, terms + end, terms}]
+    return found
+
+
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(``licence``, ``digest``) of known texts; pass your own list of (name, text) to look for others."""
-    table = spark.createDataFrame(KNOWN_TEXTS if texts is None else texts, "licence string, text string")
+    table = spark.createDataFrame(KNOWN_TEXTS + long_texts() if texts is None else texts, "licence string, text string")
     return table.select("licence", F.inline(digests("text"))).where("whole").drop("whole").distinct()
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and licence found: ``doc_id``, ``licence``, ``whole_text`` (the document is nothing but that)."""
+    known = pin(known)
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
     parts = docs.select(F.col(id_col).alias("doc_id"), F.inline(digests(text_col)))
     return parts.join(known, "digest").groupBy("doc_id", "licence").agg(F.max("whole").alias("whole_text"))

@@ -76,9 +76,11 @@ class Field:
         scores = np.stack([np.bincount(owner, weights[feature], n_words) for weights in np.ascontiguousarray(self.weights.T)], axis=1)
         return np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-30
 
-    def marginals(self, emission: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    def marginals(self, emission: np.ndarray, first: np.ndarray, length: np.ndarray, changes: np.ndarray | None = None) -> np.ndarray:
         """Probabilities of the languages for each word. Sequence i has the ``length[i]`` words from ``first[i]`` on.
 
+        The expected number of each transition in all sequences is added to ``changes``, if given.
+
         All sequences advance together, the longest first, so that those still running are always the first ones. The words
         are laid out by their place in the sequence, so each step works on neighbouring rows.
         """
@@ -98,10 +100,15 @@ class Field:
             state = state / (state @ ones)  # every column of the product is the row's sum
             forward[a:b] = state
         after = np.ones((len(order), len(ones)))
-        for a, b in zip(starts[-2::-1].tolist(), starts[:0:-1].tolist()):
+        before = np.r_[0, starts[:-2]][::-1]  # where the words just before those of a step are laid
+        for a, b, previous in zip(starts[-2::-1].tolist(), starts[:0:-1].tolist(), before.tolist()):
             behind = after[:b - a]
             forward[a:b] *= behind
-            behind[:] = (laid[a:b] * behind) @ step.T
+            ahead = laid[a:b] * behind
+            behind[:] = ahead @ step.T
+            if changes is not None and a:
+                state = forward[previous:previous + b - a]
+                changes += step * ((state / ((state * behind) @ ones)).T @ ahead)
             behind /= behind @ ones
         return (forward / (forward @ ones))[at]
 
@@ -156,16 +163,18 @@ def fit(sample: list[tuple[str, list[str]]], passes: int = 25, rate: float = 0.5
     inner = np.flatnonzero(np.arange(len(code)) % size)  # words with one before them in their line
     seen = np.zeros((n, n))
     np.add.at(seen, (label[inner - 1], label[inner]), 1)
-    squares, truth = np.full_like(field.weights, 1e-6), np.eye(n)[label]
+    squares, change_squares, truth = np.full_like(field.weights, 1e-6), np.full((n, n), 1e-6), np.eye(n)[label]
     for _ in range(passes):
         emission = field.emissions(len(plain), owner, feature)[code]
-        chances = field.marginals(emission, first, length)
+        expected = np.zeros((n, n))
+        chances = field.marginals(emission, first, length, expected)
         by_word = np.stack([np.bincount(code, (truth - chances)[:, k], len(plain)) for k in range(n)], axis=1)
         slope = np.stack([np.bincount(feature, by_word[owner, k], TABLE) for k in range(n)], axis=1) - decay * len(code) * field.weights / TABLE
         squares += slope**2
         field.weights += rate * slope / np.sqrt(squares)
-        # Transitions follow the labels of the lines, smoothed by one of each kind.
-        field.transitions = np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True))
+        slope = seen - expected - decay * len(code) * field.transitions
+        change_squares += slope**2
+        field.transitions += rate * slope / np.sqrt(change_squares)
     return field
 
 

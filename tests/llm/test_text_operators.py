@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import tempfile
@@ -268,6 +269,76 @@ def test_licences_match_whatever_their_printing(spark):
     assert {tuple(r) for r in found} == {(0, "MIT", True), (1, "MIT", False)}
 
 
+def test_long_licences_are_found_as_whole_texts(spark):
+    texts = dict(sorted(licences.long_texts(), key=lambda known: len(known[1])))  # the longest printing of each
+    for name in ("Apache-2.0", "GPL-3.0-only", "MPL-2.0"):
+        terms = texts[name].split("END OF TERMS AND CONDITIONS")[0]
+        docs = table(spark, [texts[name], re.sub(r"\s*\n\s*", "\r\n  ", texts[name]), terms, terms[:-200]])
+        assert {tuple(r) for r in licences.scan_licences(docs, licences.known_digests(spark)).collect() if r.whole_text} == {
+            (i, name, True) for i in range(3)}
+
+
+def test_licence_digests_by_hand():
+    text = "Copyright 2020 A\n* The  \u201cLicence\u201d, favours\n\nthe Copyright Holder."
+    digest = lambda words: hashlib.sha256(words.encode()).digest()
+    got = licences.part_digests(pa.array([text, None, "..."])).to_pylist()
+    assert got == [[{"digest": digest("the license favours the copyright owner"), "whole": True},
+                    {"digest": digest("the license favours"), "whole": False}, {"digest": digest("the copyright owner"), "whole": False}], [], []]
+
+
+def test_importance_is_the_ratio_of_two_models(spark):
+    texts = ["a b a", "b c", None, "", "c a b c", "d d"]
+    grams = [Counter([*words, *zip(words, words[1:])]) for words in ((t or "").split() for t in texts)]
+    every, target = sum(grams, Counter()), grams[0] + grams[4]
+    share = lambda counts, gram: (counts[gram] + 1) / (counts.total() + resampling.BUCKETS)
+    expected = [sum(n * np.log(share(target, g) / share(every, g)) for g, n in own.items()) for own in grams]
+    targets = spark.createDataFrame([(0,), (4,), (4,), (77,)], "doc_id long")
+    drawn = {r.doc_id: r for r in resampling.resample(table(spark, texts), targets, 0.5).collect()}
+    assert [drawn[i].log_importance for i in range(6)] == pytest.approx(expected)
+    assert {i for i, r in drawn.items() if r.kept} == set(sorted(drawn, key=lambda i: -drawn[i].draw_key)[:3])
+
+
+def test_pieces_are_drawn_by_their_probability(vocabulary):
+    scores = {s.as_py().decode(): vocabulary.scores[i] for i, s in enumerate(vocabulary.surfaces) if vocabulary.scores[i] > -np.inf}
+    numbers = {s.as_py().decode(): i for i, s in enumerate(vocabulary.surfaces) if vocabulary.scores[i] > -np.inf}
+
+    def ways(rest):
+        if not rest:
+            yield (), 0.0
+        for end in range(1, len(rest) + 1):
+            if rest[:end] in scores:
+                for pieces, score in ways(rest[end:]):
+                    yield (numbers[rest[:end]], *pieces), score + scores[rest[:end]]
+
+    chance = {pieces: np.exp(0.3 * score) for pieces, score in ways(" there")}
+    draws = 40_000
+    keys = np.random.default_rng(9).integers(0, 2**63, draws).astype(np.uint64)
+    drawn = Counter(map(tuple, sampled_pieces.sample_pieces(pa.array(["there"] * draws), keys, vocabulary, 0.3).to_pylist()))
+    assert drawn.keys() <= chance.keys() and len(chance) > 5
+    for pieces, weight in chance.items():
+        p = weight / sum(chance.values())
+        assert abs(drawn[pieces] / draws - p) < 5 * np.sqrt(p / draws) + 1e-4
+
+
+def test_language_chances_equal_those_over_all_label_sequences():
+    chance, length = np.random.default_rng(10), np.array([4, 1, 5])
+    field = word_languages.Field(["a", "b", "c"], np.zeros((1, 3)), chance.normal(size=(3, 3)))
+    first, emission = np.cumsum(length) - length, np.exp(chance.normal(size=(length.sum(), 3)))
+    words, changes = np.zeros_like(emission), np.zeros((3, 3))
+    for start, n in zip(first, length):
+        paths = list(itertools.product(range(3), repeat=int(n)))
+        weight = np.array([np.prod([emission[start + i, k] for i, k in enumerate(path)])
+                           * np.exp(sum(field.transitions[pair] for pair in zip(path, path[1:]))) for path in paths])
+        for path, p in zip(paths, weight / weight.sum()):
+            for i, k in enumerate(path):
+                words[start + i, k] += p
+            for pair in zip(path, path[1:]):
+                changes[pair] += p
+    found = np.zeros((3, 3))
+    assert field.marginals(emission, first, length, found) == pytest.approx(words)
+    assert found == pytest.approx(changes)
+
+
 def test_resampling_prefers_target_like_texts(spark):
     chance = np.random.default_rng(4)
     texts = [("good fine " if i % 2 else "junk spam ") * int(chance.integers(20, 40)) for i in range(200)] + [None, ""]
