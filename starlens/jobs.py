@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions import bands, dates, numbers, text
-from starlens.operators import cluster, enrich, impute, lyrics, masters, neighbours, profile, sampling, staging
+from starlens.operators import cluster, enrich, impute, lyrics, masters, neighbours, profile, quarantine, relational, sampling, staging
 from starlens.plans import careers, correlations, cube, network, predictions, refresh, reports, star, stored
 from starlens.plans.star import StarBuilder
 from starlens.session import pin, work_dir
@@ -75,6 +75,21 @@ def ingest_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "streams_1month")
 
 
+def quarantine_tracks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Track records with lost or impossible values, written apart from the clean ones; one row per faulty field.
+
+    ``folder`` gets the tables ``faulty`` (records with their ``problems``) and ``clean`` (records ready to load).
+    """
+    folder = folder or work_dir(spark, "quarantine")
+    checked = _raw(spark, data_dir).tracks_raw.withColumn("problems", quarantine.track_faults())
+    parts = relational.conditional_split(checked, [("faulty", F.size("problems") > 0)], "clean")
+    parts["clean"].drop("problems").write.mode("overwrite").parquet(os.path.join(folder, "clean"))
+    parts["faulty"].write.mode("overwrite").parquet(os.path.join(folder, "faulty"))
+    found = spark.read.parquet(os.path.join(folder, "faulty")).select("rec_no", F.inline("problems"))
+    log.info("records per problem: %s", {r[0]: r[1] for r in found.groupBy("problem").agg(F.count_distinct("rec_no")).collect()})
+    return found
+
+
 def ingest_artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw artist records trimmed and staged as text, coordinates also as doubles."""
     staged = staging.stage_artists(_raw(spark, data_dir).artists_raw)
@@ -403,12 +418,20 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- cube ----------------------------------------------------------------------------------------
-def cube_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of year x mood x main-artist country with streams, facts, max popularity, credits and
+def cube_measures(spark: SparkSession, data_dir: str,
+                  attributes: Sequence[str] = ("dim_time.year", "dim_sound.mood", "dim_artist.country")) -> DataFrame:
+    """Cells of the crossed ``attributes`` (see ``cube.CUBE_ATTRIBUTES``) with streams, facts, max popularity, credits and
     distinct nationalities."""
-    s, f = _fact(spark, data_dir)
-    return cube.cube_measures(f, s.bridge, s.dim_artist_full, ["dim_time.year", "dim_sound.mood",
-                                                               "dim_artist.country"])
+    s, f = _fact(spark, data_dir, with_virality="dim_virality.virality_tier" in attributes)
+    return cube.cube_measures(f, s.bridge, s.dim_artist_full, attributes, s.dim_album)
+
+
+def drill_through(spark: SparkSession, data_dir: str, keep: Mapping[str, Sequence] | None = None,
+                  leave_out: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """The tracks behind a cube figure, chosen by members to keep or to leave out; by default all of known summers."""
+    if keep is None and leave_out is None:
+        keep, leave_out = {"dim_time.season": ["Summer"]}, {"dim_time.year": [0]}
+    return cube.drill_through(star_builder(spark, data_dir).tables(), keep, leave_out)
 
 
 def cube_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

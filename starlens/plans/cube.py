@@ -8,9 +8,9 @@ with ``grouping_id`` telling a subtotal from a NULL member.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import bands
@@ -72,6 +72,49 @@ def cube_measures(fact: DataFrame, bridge: DataFrame, artists: DataFrame, attrib
     return g.select(cell.alias("cell"), "streams", "facts", "max_popularity", "credits", "nationalities")
 
 
+#: How a fact finds its row in each dimension: key of the fact, key of the dimension.
+DIMENSION_KEYS = {
+    "dim_time": ("date_id", "date_id"), "dim_album": ("album_id", "album_id"), "dim_sound": ("sound_id", "sound_id"),
+    "dim_track": ("track_id", "track_id"), "dim_virality": ("virality_tier", "virality_tier"),
+    "dim_artist": ("main_artist_id", "artist_id"),
+}
+
+
+def drill_through(tables: Mapping[str, DataFrame], keep: Mapping[str, Sequence] | None = None,
+                  leave_out: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """The facts beneath chosen members, one row each with readable names and measures.
+
+    ``keep`` and ``leave_out`` map attributes such as ``dim_time.season`` to members. None is a member like any other, also
+    where a fact has no row in the dimension. Only the dimensions that filters or results name are joined.
+    """
+    keep, leave_out = keep or {}, leave_out or {}
+    shown = ["dim_track.title", "dim_artist.name", "dim_artist.region", "dim_sound.mood", "dim_track.n_tokens"]
+    columns: dict[str, set[str]] = {}
+    for attribute in [*keep, *leave_out, *shown]:
+        dimension, column = attribute.split(".")
+        if dimension not in DIMENSION_KEYS or column not in tables[dimension].columns:
+            raise ValueError(f"unknown attribute: {attribute}")
+        columns.setdefault(dimension, set()).add(column)
+
+    def chosen(attribute: str, members: Sequence) -> Column:
+        value = F.col(attribute)
+        return F.coalesce(value.isin([m for m in members if m is not None]), F.lit(False)) | (value.isNull() & F.lit(None in members))
+
+    rows = tables["fact_streams"]
+    for dimension in sorted(columns, key=lambda d: all(not a.startswith(f"{d}.") for a in [*keep, *leave_out])):
+        own, other = DIMENSION_KEYS[dimension]
+        members = tables[dimension].select(F.col(other).alias(f"_{dimension}"), F.struct(*sorted(columns[dimension])).alias(dimension))
+        rows = rows.join(members, F.col(own) == F.col(f"_{dimension}"), "left")
+        for attribute, wanted in keep.items():
+            if attribute.startswith(f"{dimension}."):
+                rows = rows.where(chosen(attribute, wanted))
+        for attribute, unwanted in leave_out.items():
+            if attribute.startswith(f"{dimension}."):
+                rows = rows.where(~chosen(attribute, unwanted))
+    return rows.select("fact_id", "track_id", "dim_track.title", F.col("dim_artist.name").alias("artist_name"), "dim_artist.region",
+                       "date_id", "dim_sound.mood", "streams_1month", "popularity", "dim_track.n_tokens")
+
+
 HIERARCHIES = {
     "time": ("fact", ["year", "quarter", "month", "day"]),
     "place": ("artist", ["country", "region", "province", "birth_place"]),
