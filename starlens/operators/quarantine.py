@@ -38,5 +38,7 @@ def track_faults() -> Column:
     problems |= {name: _number_fault(name) for name in NUMERIC_TEXT}
     problems |= {name: F.when(F.isnan(name) | (F.abs(F.col(name)) == float("inf")), "not a number") for name in TRACK_DOUBLES + AUDIO_FEATURES}
     problems["date"] = _date_fault()
-    found = F.array(*[F.struct(F.lit(name).alias("field"), problem.alias("problem")) for name, problem in problems.items()])
-    return F.filter(found, lambda fault: fault["problem"].isNotNull())
+    # Joining arrays of one fault or none is compiled code, where a filter over all fields would be interpreted for each row.
+    none = F.array().cast("array<struct<field:string,problem:string>>")
+    return F.flatten(F.array(*[F.when(problem.isNotNull(), F.array(F.struct(F.lit(name).alias("field"), problem.alias("problem")))).otherwise(none)
+                               for name, problem in problems.items()]))
