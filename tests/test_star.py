@@ -95,3 +95,13 @@ def test_star_has_no_violations(built):
               "dim_sound": built.dim_sound, "dim_track": built.dim_track, "bridge_track_artist": built.bridge,
               "fact_streams": built.fact_wide()}
     assert star.check_constraints(tables).count() == 0
+
+
+def test_long_texts_stay_out_of_kept_tracks_and_reach_the_track_table(spark):
+    records = [{"rec_no": i, "title": f"t{i % 7}", "primary_artist": None if i % 7 == 3 else "Ada", "lyrics": f"la\n{i}"} for i in range(1, 15)]
+    # Some records stand in the file twice.
+    raw = tracks(spark, records + records[:4])
+    built = star.StarBuilder(raw, artists(spark, [{"line_no": 1, "name": "Ada"}]))
+    assert not set(star.TEXT_COLUMNS) & set(built.kept.columns)
+    assert sorted(map(tuple, built.dim_track.select("track_id", "lyrics").collect())) == [(f"TR{i:06d}", f"la {i}") for i in range(1, 8)]
+    assert built.kept.count() == built.fact_wide().count() == 7
