@@ -1,4 +1,4 @@
-"""Conditional split of rows into branches."""
+"""Conditional split of rows into branches, and comparison of whole tables."""
 
 from __future__ import annotations
 
@@ -21,3 +21,14 @@ def conditional_split(df: DataFrame, branches: Sequence[tuple[str, Column]], def
     tagged = df.withColumn(tag, expr.otherwise(F.lit(default)) if expr is not None else F.lit(default))
     names = [n for n, _ in branches] + [default]
     return {n: tagged.filter(F.col(tag) == n).drop(tag) for n in names}
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both tables hold the same rows equally often. Rows are compared by 128 bits of their hashes, so only these are shuffled."""
+    def marked(df: DataFrame, sign: int) -> DataFrame:
+        # Hashes pass over NULL and the bounds of lists, so places of NULL are hashed too, and lists as text.
+        values = [F.to_json(c, {"ignoreNullFields": "false"}) if kind.startswith(("array", "struct")) else F.col(c) for c, kind in left.dtypes]
+        values += [F.isnull(c) for c in left.columns]
+        return df.select(*[F.xxhash64(F.lit(i), *values).alias(f"h{i}") for i in range(2)], F.lit(sign).alias("sign"))
+
+    return marked(left, 1).unionByName(marked(right, -1)).groupBy("h0", "h1").agg(F.sum("sign").alias("n")).where("n != 0").isEmpty()

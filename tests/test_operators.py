@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.operators import cluster, enrich, joins, ordering, profile, quantiles, sampling
+from starlens.operators import cluster, enrich, joins, ordering, profile, quantiles, relational, sampling
 from starlens.plans import reports
 
 
@@ -292,3 +292,11 @@ def test_trend_flags_are_exact_for_the_largest_stream_counts(spark):
 
 def test_crosstab_of_no_rows_is_empty(spark):
     assert profile.crosstab(spark.createDataFrame([], "a string, b string"), "a", "b").collect() == []
+
+
+def test_same_rows_sees_missing_repeated_and_shifted_values(spark):
+    table = lambda *rows: spark.createDataFrame(list(rows), "a string, b string, c array<string>")
+    one, two = ("x", None, ["y"]), ("x", "z", None)
+    assert relational.same_rows(table(one, two, two), table(two, one, two))
+    for other in ([one, two], [one, one, two], [(None, "x", ["y"]), two, two], [("x", None, ["y", None]), two, two]):
+        assert not relational.same_rows(table(one, two, two), table(*other))
