@@ -14,6 +14,8 @@ at least 0.8 of their union. Groups are the connected texts: a copy of a copy be
 4. In each bucket a text names the texts whose signatures agree most with its own. Only these pairs are verified, on the
    texts themselves, so a large group costs a few comparisons a text and not one for every pair.
 5. Links are contracted to groups by joins; no group is ever gathered anywhere.
+6. Buckets where a pair was left out, and whose texts are not one group by now, are compared in full: every text with all texts
+   of other groups, in tiles of bounded size. Texts name more partners each time, until none is left out.
 
 Defined cases: texts without a word, NULL included, are equal to each other. Texts of fewer than five words are one
 shingle. Case (A-Z) does not matter. The group's id is the largest document id in it; NULL ids count as smallest.
@@ -46,6 +48,8 @@ MAYBE = SIMILARITY - 0.12
 NEIGHBOURS = 128
 #: Texts that each text names in a bucket, the most alike first.
 NAMED = 2
+#: Texts on each side of a tile when a bucket is compared in full, and those compared with the other side at a time.
+TILE, STRIP = 4096, 256
 
 _SIGNATURE = pa.list_(pa.int16())
 _ELEMENT_BITS = np.uint64(44)
@@ -143,46 +147,106 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(done))
 
 
-def _members(sig: DataFrame) -> DataFrame:
-    """(``bucket``, ``rest``, ``node``, ``signature``) for each band that a text shares with some other; ``rest`` has the places after the band."""
+_FOUND = "a bigint, b bigint, unfinished bigint"
+
+
+def _buckets(sig: DataFrame) -> DataFrame:
+    """(``bucket``, ``node``, ``band``) for each band that a text shares with some other."""
     bands = [F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS)) for b in range(BANDS)]
     members = pin(sig.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket")))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rest = F.concat(F.slice("signature", (F.col("band") + 1) * ROWS + 1, F.lit(PLACES)), F.slice("signature", F.lit(1), F.col("band") * ROWS))
-    return members.join(shared, "bucket").join(sig, "node").select("bucket", rest.alias("rest"), "node", "signature")
+    return members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "bucket")
+
+
+def _pairs_found(a: np.ndarray, b: np.ndarray, unfinished: np.ndarray) -> pa.RecordBatch:
+    """Rows of pairs, the smaller node first, and rows of buckets in which pairs were left out."""
+    none, blank = pa.nulls(len(unfinished), pa.int64()), pa.nulls(len(a), pa.int64())
+    columns = [(np.minimum(a, b), none), (np.maximum(a, b), none), (blank, unfinished)]
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())]) for x, y in columns],
+                                      names=["a", "b", "unfinished"])
 
 
 def _most_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For sorted members: the pairs of each text with those neighbours in its bucket that agree most with it."""
+    """For sorted members: the pairs of each text with those neighbours in its bucket that agree most with it.
+
+    Buckets are unfinished where they have more texts than that, or may go on in another task.
+    """
     old = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PLACES), np.int16))
     for batch in batches:
         new = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).flatten().to_numpy().reshape(-1, PLACES)
         bucket, node, places = map(np.concatenate, zip(old, new))
-        pairs = []
+        pairs, unfinished = [], [] if len(old[0]) else [bucket[:1]]
         for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
             at = np.flatnonzero(bucket[:-step] == bucket[step:])
             if not len(at):
                 break
+            if step == NEIGHBOURS:
+                unfinished.append(bucket[at])
             at = at[at + step >= len(old[0])]
             agree = (places[at] == places[at + step]).mean(axis=1)
             likely = agree >= MAYBE
             pairs.append((at[likely], at[likely] + step, agree[likely]))
         old = bucket[-NEIGHBOURS:], node[-NEIGHBOURS:], places[-NEIGHBOURS:]
+        a = b = np.zeros(0, np.int64)
         if pairs:
             a, b, agree = map(np.concatenate, zip(*pairs))
             a, b, agree = np.r_[a, b], np.r_[b, a], np.r_[agree, agree]
             order = np.lexsort((node[b], -agree, a))
             a, b = a[order], b[order]
             named = np.arange(len(a)) - np.searchsorted(a, a) < NAMED
+            unfinished.append(bucket[a[~named]])
             a, b = node[a[named]], node[b[named]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        yield _pairs_found(a, b, np.unique(np.concatenate([*unfinished, bucket[:0]])))
+    yield _pairs_found(old[1][:0], old[1][:0], old[0][-1:])
 
 
-def likely_pairs(sig: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts (``node``, ``signature``) that are worth verifying, each once."""
+def _first_pairs(sig: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Likely pairs (``a``, ``b``) among neighbours, and the buckets that are ``unfinished``."""
+    rest = F.concat(F.slice("signature", (F.col("band") + 1) * ROWS + 1, F.lit(PLACES)), F.slice("signature", F.lit(1), F.col("band") * ROWS))
+    members = buckets.join(sig, "node").select("bucket", rest.alias("rest"), "node", "signature")
     # The range partitioning cuts also a bucket that holds a large share of all texts.
-    ordered = _members(sig).repartitionByRange("bucket", "rest").sortWithinPartitions("bucket", "rest")
-    return ordered.select("bucket", "node", "signature").mapInArrow(_most_alike, "a bigint, b bigint").distinct()
+    ordered = members.repartitionByRange("bucket", "rest").sortWithinPartitions("bucket", "rest")
+    return ordered.select("bucket", "node", "signature").mapInArrow(_most_alike, _FOUND)
+
+
+def _across(asking: pa.Table, there: pa.Table, named: int) -> pa.Table:
+    """For each asking text of a tile: the ``named`` texts of other groups that agree most with it, of those likely to be similar."""
+    sides = []
+    for side in (asking, there):
+        *_, node, root, signature = side.columns
+        sides.append((node.to_numpy(), root.to_numpy(), signature.combine_chunks().flatten().to_numpy().reshape(-1, PLACES)))
+    (node, root, x), (other, other_root, y) = sides
+    y, pairs, finished = np.ascontiguousarray(y.T), [(node[:0], node[:0])], True
+    for start in range(0, len(node) if len(other) else 0, STRIP):
+        part = slice(start, start + STRIP)
+        agree = np.zeros((len(node[part]), len(other)), np.uint8)
+        for place in range(PLACES):
+            agree += x[part, place, None] == y[place]
+        row, column = np.nonzero((agree >= MAYBE * PLACES) & (root[part, None] != other_root))
+        order = np.lexsort((other[column], -agree[row, column].astype(np.int64), row))
+        row, column = row[order], column[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < named
+        finished = finished and first.all()
+        pairs.append((node[part][row[first]], other[column[first]]))
+    a, b = map(np.concatenate, zip(*pairs))
+    return pa.Table.from_batches([_pairs_found(a, b, asking.column("bucket").to_numpy()[:0 if finished else 1])])
+
+
+def _further_pairs(sig: DataFrame, buckets: DataFrame, roots: DataFrame, named: int) -> DataFrame:
+    """Likely pairs between texts of different groups in ``buckets``, and the buckets where some text has more than ``named``.
+
+    A pair of different groups has a text outside the largest group of its bucket, so only those texts ask.
+    """
+    members = pin(buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    groups = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = groups.groupBy("bucket").agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("there"), (F.sum("n") - F.max("n")).alias("asking"))
+    tiles = [F.ceil(F.col(side) / TILE).alias(side) for side in ("asking", "there")]
+    members = members.join(mixed.where("asking > 0").select("bucket", "main", *tiles), "bucket").join(sig, "node")
+    own = lambda side: F.pmod(F.xxhash64("node"), F.col(side)).alias(side)
+    every = lambda side: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(side) - 1)).alias(side)
+    key, rest = ["bucket", "asking", "there"], ["node", "root", "signature"]
+    asking = members.where("root != main").select("bucket", own("asking"), every("there"), *rest)
+    there = members.select("bucket", every("asking"), own("there"), *rest).toDF(*[f"_{name}" for name in key + rest])
+    return asking.groupBy(*key).cogroup(there.groupBy(*[f"_{name}" for name in key])).applyInArrow(lambda left, right: _across(left, right, named), _FOUND)
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -195,6 +259,25 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     return compared.where(overlap("text", "other") >= SIMILARITY).select("a", "b")
 
 
+def linked(sig: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``node``, ``root``) of each text (``node``, ``signature``) that is similar to some other; linked texts share a root."""
+    buckets, named = _buckets(sig), NAMED
+    found = pin(_first_pairs(sig, buckets))
+    tried = pin(found.where("a IS NOT NULL").select("a", "b").distinct())
+    links = pin(_verified(tried, nodes, texts))
+    roots = connected(links)
+    while not (unfinished := found.where("unfinished IS NOT NULL").select(F.col("unfinished").alias("bucket")).distinct()).isEmpty():
+        named *= 64
+        found = pin(_further_pairs(sig, buckets.join(unfinished, "bucket"), roots, named))
+        pairs = pin(found.where("a IS NOT NULL").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+        more = pin(_verified(pairs, nodes, texts))
+        tried = tried.unionByName(pairs)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = connected(links)
+    return roots
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``digest``, ``class_id``, ``class_size``, ``kept`` and ``repeats``.
 
@@ -210,8 +293,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .select("*", F.monotonically_increasing_id().alias("node")))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"))
     sig = nodes.where(F.size("signature") > 0).select("node", "signature")
-    links = _verified(pin(likely_pairs(sig)), nodes, texts)
-    members = nodes.select("digest", "last", "n", "node", (F.size("signature") == 0).alias("blank")).join(connected(links), "node", "left")
+    members = nodes.select("digest", "last", "n", "node", (F.size("signature") == 0).alias("blank")).join(linked(sig, nodes, texts), "node", "left")
     # Nodes count from 0, so -1 is free for the group of all texts without a word.
     root = F.when(F.col("blank"), F.lit(-1)).otherwise(F.coalesce("root", "node"))
     members = pin(members.withColumn("root", root).drop("node", "blank"))

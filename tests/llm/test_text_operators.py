@@ -165,6 +165,19 @@ def test_similar_pages_are_found_among_many_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
 
 
+def test_families_of_close_copies_are_joined_by_weaker_links(spark):
+    chance = np.random.default_rng(9)
+    texts = []
+    for _ in range(30):
+        first = prose(chance, 300).split()
+        second = edited(chance, first, 4).split()  # 0.87 like the first
+        # Six texts a family, so that each has closer partners than those of the other family.
+        texts += [edited(chance, words, 1) for words in (first, second) for _ in range(6)]
+    truth = groups_by_brute_force(texts)
+    assert len(set(truth)) == 30
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
+
+
 def test_wide_spaces_belong_to_words(spark):
     chance = np.random.default_rng(8)
     words = prose(chance, 200).split()
