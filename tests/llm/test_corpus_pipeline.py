@@ -44,6 +44,20 @@ def test_filters_keep_clean_documents(spark, documents):
         assert set(ids(docs)) - set(ids(kept)) == expected[name], name
 
 
+def test_weakly_linked_families_leave_one_document(spark):
+    """Twelve made-up texts a family: all are similar, but each has five that are closer than those of the other half."""
+    chance, rows = np.random.default_rng(12), []
+    for _ in range(20):
+        original = prose(chance, 300).split()
+        for copy in range(12):
+            words = list(original)
+            for place in [10 + 20 * copy, *([255, 265, 275, 285] if copy >= 6 else [])]:
+                words[place] = "half" if place > 250 else f"copy{copy}"
+            rows.append((len(rows), " ".join(words), None, None, None, None))
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert ids(kept) == list(range(11, 240, 12))
+
+
 def test_stages_bear_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
