@@ -15,7 +15,8 @@ at least 0.8 of their union. Groups are the connected texts: a copy of a copy be
    texts themselves, so a large group costs a few comparisons a text and not one for every pair.
 5. Links are contracted to groups by joins; no group is ever gathered anywhere.
 6. Buckets where a pair was left out, and whose texts are not one group by now, are compared in full: every text with all texts
-   of other groups, in tiles of bounded size. Texts name more partners each time, until none is left out.
+   of other groups, in tiles of bounded size. A tile verifies its pairs itself and returns only links that join two groups, so it
+   makes fewer rows than it has texts, however many of its pairs are likely.
 
 Defined cases: texts without a word, NULL included, are equal to each other. Texts of fewer than five words are one
 shingle. Case (A-Z) does not matter. The group's id is the largest document id in it; NULL ids count as smallest.
@@ -48,8 +49,8 @@ MAYBE = SIMILARITY - 0.12
 NEIGHBOURS = 128
 #: Texts that each text names in a bucket, the most alike first.
 NAMED = 2
-#: Texts on each side of a tile when a bucket is compared in full, and those compared with the other side at a time.
-TILE, STRIP = 4096, 256
+#: Bytes of text on each side of a tile when a bucket is compared in full.
+TILE = 8 << 20
 
 _SIGNATURE = pa.list_(pa.int16())
 _ELEMENT_BITS = np.uint64(44)
@@ -208,74 +209,104 @@ def _first_pairs(sig: DataFrame, buckets: DataFrame) -> DataFrame:
     return ordered.select("bucket", "node", "signature").mapInArrow(_most_alike, _FOUND)
 
 
-def _across(asking: pa.Table, there: pa.Table, named: int) -> pa.Table:
-    """For each asking text of a tile: the ``named`` texts of other groups that agree most with it, of those likely to be similar."""
-    sides = []
-    for side in (asking, there):
-        *_, node, root, signature = side.columns
-        sides.append((node.to_numpy(), root.to_numpy(), signature.combine_chunks().flatten().to_numpy().reshape(-1, PLACES)))
-    (node, root, x), (other, other_root, y) = sides
-    y, pairs, finished = np.ascontiguousarray(y.T), [(node[:0], node[:0])], True
-    for start in range(0, len(node) if len(other) else 0, STRIP):
-        part = slice(start, start + STRIP)
-        agree = np.zeros((len(node[part]), len(other)), np.uint8)
-        for place in range(PLACES):
-            agree += x[part, place, None] == y[place]
-        row, column = np.nonzero((agree >= MAYBE * PLACES) & (root[part, None] != other_root))
-        order = np.lexsort((other[column], -agree[row, column].astype(np.int64), row))
-        row, column = row[order], column[order]
-        first = np.arange(len(row)) - np.searchsorted(row, row) < named
-        finished = finished and first.all()
-        pairs.append((node[part][row[first]], other[column[first]]))
-    a, b = map(np.concatenate, zip(*pairs))
-    return pa.Table.from_batches([_pairs_found(a, b, asking.column("bucket").to_numpy()[:0 if finished else 1])])
-
-
-def _further_pairs(sig: DataFrame, buckets: DataFrame, roots: DataFrame, named: int) -> DataFrame:
-    """Likely pairs between texts of different groups in ``buckets``, and the buckets where some text has more than ``named``.
+def _weighted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and weight of each distinct shingle, for texts of any total size."""
+    parts, at = [], 0
+    for part in slices(texts):
+        text, element, weight = _shingles(part, SHINGLE)
+        parts.append((text + at, element, weight))
+        at += len(part)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def joining_pairs(asking: pa.Table, there: pa.Table) -> pa.Table:
+    """Pairs (``a``, ``b``) of similar texts that join the groups of a tile: one for each two groups that become one.
+
+    The last columns of both sides are ``band``, ``node``, ``root``, ``signature`` and ``text``. Only texts that share no band
+    before this one are compared, as the others meet in the bucket of that band.
+    """
+    links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    if len(asking) and len(there):
+        (node, group, x, texts), (other, other_group, y, other_texts) = (
+            (node.to_numpy(), root.to_numpy().copy(), signature.combine_chunks().flatten().to_numpy().reshape(-1, PLACES), text.combine_chunks())
+            for *_, node, root, signature, text in (asking.columns, there.columns))
+        band = asking.column("band")[0].as_py()
+        (text, element, weight), (other_text, other_element, other_weight) = _weighted(texts), _weighted(other_texts)
+        distinct, code = np.unique(np.r_[element, other_element], return_inverse=True)
+        code, other_code = code[:len(element)], code[len(element):]
+        start, other_start = np.searchsorted(text, np.arange(len(node) + 1)), np.searchsorted(other_text, np.arange(len(other) + 1))
+        total = np.add.reduceat(other_weight, other_start[:-1])
+        mine = np.zeros(len(distinct), np.int64)
+        for i in range(len(node)):
+            at = np.flatnonzero(other_group != group[i])
+            same = y[at] == x[i]
+            likely = np.flatnonzero(same.mean(axis=1) >= MAYBE)
+            met = same[likely, :band * ROWS].reshape(len(likely), band, ROWS).all(axis=2).any(axis=1)
+            at = at[likely[~met]]
+            if not len(at):
+                continue
+            own = slice(start[i], start[i + 1])
+            length = other_start[at + 1] - other_start[at]
+            first = np.cumsum(length) - length
+            theirs = np.arange(length.sum()) + np.repeat(other_start[at] - first, length)
+            mine[code[own]] = weight[own]
+            common = np.add.reduceat(np.minimum(mine[other_code[theirs]], other_weight[theirs]), first)
+            mine[code[own]] = 0
+            at = at[common / (weight[own].sum() + total[at] - common) >= SIMILARITY]
+            joined, one = np.unique(other_group[at], return_index=True)
+            links.append((np.full(len(one), node[i]), other[at[one]]))
+            for groups in (group, other_group):
+                groups[np.isin(groups, joined)] = group[i]
+    a, b = map(np.concatenate, zip(*links))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _links_between(members: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Similar pairs (``a``, ``b``) that join groups which have texts in the same bucket of ``members``.
 
     A pair of different groups has a text outside the largest group of its bucket, so only those texts ask.
     """
-    members = pin(buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    groups = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = texts.select("node", (F.octet_length("text") + 2 * PLACES).alias("size")).distinct()
+    members = pin(members.join(roots, "node", "left").join(sizes, "node").select("bucket", "band", "node", F.coalesce("root", "node").alias("root"), "size"))
+    groups = members.groupBy("bucket", "root").agg(F.sum("size").alias("n"))
     mixed = groups.groupBy("bucket").agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("there"), (F.sum("n") - F.max("n")).alias("asking"))
     tiles = [F.ceil(F.col(side) / TILE).alias(side) for side in ("asking", "there")]
-    members = members.join(mixed.where("asking > 0").select("bucket", "main", *tiles), "bucket").join(sig, "node")
+    members = members.join(mixed.where("asking > 0").select("bucket", "main", *tiles), "bucket").join(texts, "node")
     own = lambda side: F.pmod(F.xxhash64("node"), F.col(side)).alias(side)
     every = lambda side: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(side) - 1)).alias(side)
-    key, rest = ["bucket", "asking", "there"], ["node", "root", "signature"]
+    key, rest = ["bucket", "asking", "there"], ["band", "node", "root", "signature", "text"]
     asking = members.where("root != main").select("bucket", own("asking"), every("there"), *rest)
     there = members.select("bucket", every("asking"), own("there"), *rest).toDF(*[f"_{name}" for name in key + rest])
-    return asking.groupBy(*key).cogroup(there.groupBy(*[f"_{name}" for name in key])).applyInArrow(lambda left, right: _across(left, right, named), _FOUND)
+    return asking.groupBy(*key).cogroup(there.groupBy(*[f"_{name}" for name in key])).applyInArrow(joining_pairs, "a bigint, b bigint")
+
+
+def _texts_of(asked: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``node``, ``signature``, ``text``) of the nodes in ``asked``."""
+    wanted = asked.distinct().join(nodes, "node").select("node", "signature", F.col("digest").alias("_digest"), F.col("last.doc_id").alias("_id"))
+    return texts.join(wanted, (F.unhex(F.sha2("text", 256)) == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(
+        "node", "signature", "text")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    wanted = wanted.select("node", F.col("digest").alias("_digest"), F.col("last.doc_id").alias("_id"))
-    found = pin(texts.join(wanted, (F.unhex(F.sha2("text", 256)) == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-                .select("node", "text"))
-    compared = pairs.join(found.toDF("a", "text"), "a").join(found.toDF("b", "other"), "b")
+    texts = texts.select("node", "text")
+    compared = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
     return compared.where(overlap("text", "other") >= SIMILARITY).select("a", "b")
 
 
 def linked(sig: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """(``node``, ``root``) of each text (``node``, ``signature``) that is similar to some other; linked texts share a root."""
-    buckets, named = _buckets(sig), NAMED
+    buckets = _buckets(sig)
     found = pin(_first_pairs(sig, buckets))
-    tried = pin(found.where("a IS NOT NULL").select("a", "b").distinct())
-    links = pin(_verified(tried, nodes, texts))
+    pairs = pin(found.where("a IS NOT NULL").select("a", "b").distinct())
+    unfinished = found.where("unfinished IS NOT NULL").select(F.col("unfinished").alias("bucket")).distinct()
+    crowded = pin(buckets.join(unfinished, "bucket"))
+    # The texts are fetched once for both comparisons, as this moves all of them.
+    texts = pin(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded.select("node")), nodes, texts))
+    links = pin(_verified(pairs, texts))
     roots = connected(links)
-    while not (unfinished := found.where("unfinished IS NOT NULL").select(F.col("unfinished").alias("bucket")).distinct()).isEmpty():
-        named *= 64
-        found = pin(_further_pairs(sig, buckets.join(unfinished, "bucket"), roots, named))
-        pairs = pin(found.where("a IS NOT NULL").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-        more = pin(_verified(pairs, nodes, texts))
-        tried = tried.unionByName(pairs)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = connected(links)
-    return roots
+    more = pin(_links_between(crowded, texts, roots))
+    return roots if more.isEmpty() else connected(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

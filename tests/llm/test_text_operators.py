@@ -178,6 +178,22 @@ def test_families_of_close_copies_are_joined_by_weaker_links(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(truth))
 
 
+def test_comparison_in_full_returns_only_links_that_join_groups():
+    chance = np.random.default_rng(4)
+    texts = [edited(chance, first.split(), 1) for first in (prose(chance, 300), prose(chance, 300)) for _ in range(40)]
+    nodes = pa.array(range(80), pa.int64())
+    side = pa.table({"band": pa.array([0] * 80, pa.int32()), "node": nodes, "root": nodes,
+                     "signature": near_duplicates.signatures(pa.array(texts)), "text": texts})
+    links = near_duplicates.joining_pairs(side, side).to_pylist()
+    root = list(range(80))
+    for link in links:
+        low, high = sorted((root[link["a"]], root[link["b"]]))
+        assert low < high  # No link inside a group.
+        root = [low if r == high else r for r in root]
+    assert root == [0] * 40 + [40] * 40
+    assert len(links) == 78  # Of 1,560 similar pairs.
+
+
 def test_wide_spaces_belong_to_words(spark):
     chance = np.random.default_rng(8)
     words = prose(chance, 200).split()
