@@ -10,8 +10,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from conftest import same_rows
 from starlens import jobs
-from starlens.plans import correlations
+from starlens.plans import correlations, reports, stored
 from starlens.session import pin
 
 
@@ -68,3 +69,12 @@ def test_lyrics_and_engagement(spark, odd_dir):
     found = [tuple(r) for r in jobs.lyrics_engagement(spark, odd_dir).collect()]
     assert len(found) == 30
     same(found, expected(values, jobs.LYRIC_TRAITS, jobs.ENGAGEMENT))
+
+
+def test_trend_reports_share_their_flags(spark, sf0001, monkeypatch):
+    built, asked, work = jobs.star_builder(spark, sf0001), [], reports.track_flags
+    monkeypatch.setattr(reports, "track_flags", lambda *args: asked.append(args) or work(*args))
+    found = stored.business_reports(built.fact_wide(with_virality=True), built.bridge, built.dim_artist_full)
+    assert len(asked) == 1
+    for name in ("trending_main", "trending_featured"):
+        assert same_rows(map(tuple, found[name].collect()), map(tuple, getattr(jobs, name)(spark, sf0001).collect())) is None
