@@ -58,14 +58,28 @@ def _nearest(asking: pa.Table, there: pa.Table, k: int, width: int) -> pa.Table:
     x, y = _matrix(asking.column("features"), width), _matrix(there.column("features"), width)
     own, other, reach = (np.asarray(c) for c in (asking.column("point"), there.column("point"), asking.column("reach")))
     found = [(own[:0], other[:0], reach[:0])]
+    # One matrix product gives all squared distances up to rounding. Only those of the points chosen by it are worked out in full.
+    middle = y.mean(axis=0) if len(y) else np.zeros(width)
+    there_squares = ((y - middle)**2).sum(axis=1)
+    right = np.vstack([-2 * (y - middle).T, np.ones(len(y)), there_squares])
     for i in range(0, len(x), _TILE):
         part = slice(i, i + _TILE)
-        distance = np.sqrt(sum((x[part, f, None] - y[:, f])**2 for f in range(width)))
-        distance[own[part, None] == other] = np.inf
-        best = np.argpartition(distance, k - 1, axis=1)[:, :k] if distance.shape[1] > k else np.tile(np.arange(distance.shape[1]), (len(distance), 1))
-        near = np.take_along_axis(distance, best, axis=1)
-        row, column = np.nonzero((near <= reach[part, None]) & np.isfinite(near))
-        found.append((own[part][row], other[best[row, column]], near[row, column]))
+        centred = x[part] - middle
+        squares = (centred**2).sum(axis=1)
+        square = np.column_stack([centred, squares, np.ones(len(centred))]) @ right
+        if asking is there:
+            square[np.arange(len(centred)), np.arange(i, i + len(centred))] = np.inf
+        rounding = 1e-14 * (squares + there_squares.max(initial=0))
+        chosen = (square <= (reach[part]**2 * (1 + 1e-12) + rounding)[:, None]) & (square < np.inf)
+        many = np.flatnonzero(chosen.sum(axis=1) > k)
+        if len(many):
+            best = np.argpartition(square[many], k - 1, axis=1)[:, :k]
+            chosen[many] = False
+            chosen[many[:, None], best] = True
+        row, column = np.nonzero(chosen)
+        near = np.sqrt(sum((x[part][row, f] - y[column, f])**2 for f in range(width)))
+        within = near <= reach[part][row]
+        found.append((own[part][row[within]], other[column[within]], near[within]))
     return pa.table(dict(zip(("point", "other", "distance"), map(np.concatenate, zip(*found)))))
 
 
