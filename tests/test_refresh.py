@@ -60,3 +60,13 @@ def test_nothing_to_continue(spark, tmp_path):
 def test_the_split_does_not_matter(spark, sf0001):
     one, four = (jobs.refresh_warehouse(spark, sf0001, batches=n) for n in (1, 4))
     assert same_rows(rows(one, one.columns), rows(four, one.columns)) is None
+
+
+def test_lyrics_are_written_only_to_the_track_table(spark, sf0001, tmp_path, monkeypatch):
+    pinned, work = [], refresh.pin
+    monkeypatch.setattr(refresh, "pin", lambda df, *args: pinned.append(df.columns) or work(df, *args))
+    raw = RawTables(spark, sf0001)
+    warehouse = refresh.StoredWarehouse(spark, str(tmp_path / "w"), raw.artists_raw)
+    for batch in refresh.split_by_order(raw.tracks_raw, "rec_no", 2):
+        assert warehouse.merge(batch) > 0
+    assert pinned and not any("lyrics" in columns for columns in pinned)
